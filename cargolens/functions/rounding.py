@@ -37,26 +37,26 @@ def int_mean(total: ColumnLike, count: ColumnLike) -> Column:
     return int_div(total, count).cast("int")
 
 
-def r2_ratio(a: ColumnLike, b: ColumnLike) -> Column:
-    """``a / b`` rounded to 2 places, half away from zero, exactly, as double.
+def hundredths(a: ColumnLike, b: ColumnLike) -> Column:
+    """``a / b`` in hundredths, rounded half away from zero, as long, for integral ``a`` and ``b``.
 
-    ``a`` and ``b`` are integral (counts, cents) and ``b`` is non-negative.
-    The result is ``sign(a) * floor((200|a| + b) / 2b) / 100``, evaluated in
-    integers; NULL when ``b`` is 0 or NULL.  Zero is ``0.0``, never ``-0.0``.
+    Evaluated as ``sign(a / b) * floor((200|a| + |b|) / 2|b|)`` in integers;
+    NULL when ``b`` is 0 or either side is NULL.
     """
     num = _col(a).cast(_WIDE)
     den = _col(b).cast(_WIDE)
-    hundredths = int_div(F.abs(num) * 200 + den, den * 2)
-    signed = F.when(num < 0, -hundredths).otherwise(hundredths)
-    return F.when(den > 0, signed / F.lit(100.0))
+    h = int_div(F.abs(num) * 200 + F.abs(den), F.abs(den) * 2)
+    negative = (num < 0) != (den < 0)
+    return F.when(den != 0, F.when(negative & (num != 0), -h).otherwise(h))
 
 
-def hundredths(a: ColumnLike, b: ColumnLike) -> Column:
-    """``a / b`` in hundredths, rounded half away from zero (long); the integer behind :func:`r2_ratio`."""
-    num = _col(a).cast(_WIDE)
-    den = _col(b).cast(_WIDE)
-    h = int_div(F.abs(num) * 200 + den, den * 2)
-    return F.when(den > 0, F.when(num < 0, -h).otherwise(h))
+def r2_ratio(a: ColumnLike, b: ColumnLike) -> Column:
+    """``a / b`` rounded to 2 places, half away from zero, exactly, as double.
+
+    ``a`` and ``b`` are integral (counts, cents).  NULL when ``b`` is 0 or
+    NULL.  Zero is ``0.0``, never ``-0.0``.
+    """
+    return hundredths(a, b) / F.lit(100.0)
 
 
 def cents(money: ColumnLike) -> Column:

@@ -1,0 +1,22 @@
+"""Joining a small reference table to a large one.
+
+Broadcasting a table copies it to every executor, which is only safe when
+its size is known to be small.  :func:`broadcast_if_small` measures the
+table (one count job, nothing is collected) and broadcasts it only below a
+row limit; above the limit the join is left to Spark, which shuffles both
+sides.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -12,10 +12,11 @@ LINES_CTE = "lines AS (SELECT DISTINCT * FROM order_lines)"
 
 
 def r2(a: str, b: str) -> str:
-    """SQL for a / b rounded to 2 places, half away from zero, on integers a and b >= 0."""
+    """SQL for a / b rounded to 2 places, half away from zero, on integers a and b."""
     return (
-        f"(CASE WHEN ({b}) > 0 THEN ((CASE WHEN ({a}) < 0 THEN -1 ELSE 1 END) * "
-        f"((200 * abs(CAST({a} AS HUGEINT)) + CAST({b} AS HUGEINT)) // (2 * CAST({b} AS HUGEINT))))::DOUBLE / 100 END)"
+        f"(CASE WHEN ({b}) <> 0 THEN ((CASE WHEN (({a}) < 0) <> (({b}) < 0) AND ({a}) <> 0 THEN -1 ELSE 1 END) * "
+        f"((200 * abs(CAST({a} AS HUGEINT)) + abs(CAST({b} AS HUGEINT))) // (2 * abs(CAST({b} AS HUGEINT)))))"
+        f"::DOUBLE / 100 END)"
     )
 
 
