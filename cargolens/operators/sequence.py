@@ -90,3 +90,22 @@ def with_neighbor(
         from_other = F.col("_sq_other").getField(f"e{i}")
         out = out.withColumn(prefix + v, F.when(at_edge, from_other).otherwise(shift(F.col(v)).over(w)))
     return out.drop(*part, "_sq_other")
+
+
+def with_row_number(df: DataFrame, by: list[str], order: list[str], piece: Column, out: str = "row_number") -> DataFrame:
+    """Add ``out``: the 1-based position of each row within its ``by`` group in ``order`` (NULLs first).
+
+    Same splitting as :func:`with_neighbor`: rows are counted per (key,
+    piece) with a partial aggregation, the counts of earlier pieces are
+    summed over the small piece table, and rows are numbered inside their
+    piece.  ``order`` must identify a row within its group.
+    """
+    key_exprs, keys = _key_columns(by)
+    part = [*keys, "_sq_piece"]
+    keyed = df.select("*", *key_exprs, piece.cast("long").alias("_sq_piece"))
+    sizes = keyed.groupBy(*part).agg(F.count("*").alias("_sq_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_sq_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*part, F.coalesce(F.sum("_sq_n").over(earlier), F.lit(0)).alias("_sq_offset"))
+    joined = keyed.repartition(*part).join(offsets, on=part, how="inner")
+    w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return joined.withColumn(out, F.row_number().over(w) + F.col("_sq_offset")).drop(*part, "_sq_offset")
