@@ -16,7 +16,7 @@ def prepare(lines: DataFrame, columns: list[str], deduplicate: bool) -> DataFram
     """
     if deduplicate:
         return distinct_lines(lines, columns)
-    return lines.select(*dict.fromkeys(columns))
+    return lines.select(*dict.fromkeys(["order_item_id", *columns]))
 
 
 def is_late() -> Column:
