@@ -42,3 +42,21 @@ def hour_bucket(ts: ColumnLike) -> Column:
     c = _col(ts)
     hours = F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(c)
     return F.coalesce(hours, F.lit(-(2**62)).cast("long"))
+
+
+_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def as_instant(ts: ColumnLike) -> Column:
+    """A zoneless time as the instant with the same UTC wall clock (no session time zone involved).
+
+    Streaming watermarks need instants; this mapping is monotone and exact,
+    so hour windows over the instant are hour windows of the wall clock.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, _col(ts)))
+
+
+def as_wall_clock(instant: ColumnLike) -> Column:
+    """Inverse of :func:`as_instant`."""
+    micros = F.timestamp_diff("MICROSECOND", F.timestamp_micros(F.lit(0)), _col(instant))
+    return F.timestamp_add("MICROSECOND", micros, _EPOCH)

@@ -65,3 +65,21 @@ def read_product_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_country_regions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fixed ship-to country reference table."""
     return read_table(spark, table_path(source_dir, COUNTRY_REGIONS), COUNTRY_REGIONS)
+
+
+def stream_table(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one of the shop's tables as a stream of arriving Parquet files, with its declared schema.
+
+    ``path`` is a folder that receives files, or a single file (then its
+    folder is watched for that file name only).
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(_SCHEMAS[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.exists(jpath) and not fs.getFileStatus(jpath).isDirectory():
+        reader = reader.option("pathGlobFilter", jpath.getName())
+        return reader.parquet(jpath.getParent().toString())
+    return reader.parquet(path)
