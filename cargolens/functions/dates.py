@@ -44,7 +44,8 @@ def hour_bucket(ts: ColumnLike) -> Column:
     return F.coalesce(hours, F.lit(-(2**62)).cast("long"))
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def as_instant(ts: ColumnLike) -> Column:
@@ -53,10 +54,10 @@ def as_instant(ts: ColumnLike) -> Column:
     Streaming watermarks need instants; this mapping is monotone and exact,
     so hour windows over the instant are hour windows of the wall clock.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, _col(ts)))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), _col(ts)))
 
 
 def as_wall_clock(instant: ColumnLike) -> Column:
     """Inverse of :func:`as_instant`."""
     micros = F.timestamp_diff("MICROSECOND", F.timestamp_micros(F.lit(0)), _col(instant))
-    return F.timestamp_add("MICROSECOND", micros, _EPOCH)
+    return F.timestamp_add("MICROSECOND", micros, _epoch())

@@ -3,8 +3,7 @@
 :func:`land_events` is the entry of the event pipeline: it turns the raw,
 redelivered event feed into a table with one row per ``event_id`` (the copy
 received first), exactly once across restarts.  The other jobs read that
-landed table as a stream (a file-sink folder is itself a streaming source
-that sees only committed files):
+landed table as a stream of its committed files:
 
 * :func:`stream_latest_status` keeps per-order status in a streaming
   aggregation (update mode) and appends each micro-batch's changed orders
@@ -20,22 +19,15 @@ that sees only committed files):
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cargolens.functions.dates import as_instant, as_wall_clock
+from cargolens.plans.shipments import first_copies
 from cargolens.sources.readers import SHIPMENT_EVENTS, stream_table, table_path
 from cargolens.sources.tables import new_run_dir, publish, read_current
 
-# Ship this module's code to the Python workers with the state function.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LANDED_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.StringType()),
@@ -51,29 +43,10 @@ LANDED_SCHEMA = T.StructType(
     ]
 )
 
-_SEEN_SCHEMA = T.StructType([T.StructField("landed", T.BooleanType())])
-
 LATE_AFTER = "24 hours"
 SESSION_GAP_HOURS = 72
 
 
-def _first_copy(key, batches, state):
-    """Emit the earliest-received copy of an event the first time its id is seen; remember the id."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    frame = pd.concat(list(batches), ignore_index=True)
-    frame["_untimed"] = frame["event_time"].isna()
-    frame = frame.sort_values(
-        ["received_at", "_untimed", "order_id", "order_item_id", "event_type", "event_time"],
-        na_position="first",
-        kind="mergesort",
-    )
-    state.update((True,))
-    yield frame.head(1).drop(columns=["_untimed"])
-
-
 def land_events(
     spark: SparkSession,
     source: str,
@@ -85,33 +58,40 @@ def land_events(
     """Land carrier events with one row per ``event_id``, the copy received first, exactly once.
 
     Event types are upper-cased and the ``details`` struct is flattened to
-    ``facility`` and ``note``.  Copies are resolved per event id by a
-    stateful operator (``applyInPandasWithState``): within a micro-batch the
-    earliest ``received_at`` wins, and an id already landed in an earlier
-    micro-batch is not written again.  Output goes to a Parquet file sink.
+    ``facility`` and ``note``.  Each micro-batch keeps the earliest-received
+    copy of each id (:func:`cargolens.plans.shipments.first_copies`, a
+    partial aggregation), drops ids already in the landed table
+    (anti-join on the ``event_id`` column only), and appends the rest.  A
+    micro-batch replayed after a failure finds its ids already landed, so no
+    event is written twice; redelivered copies arriving later find their id
+    landed too.  The anti-join reads one column of the landed table; on a
+    very long-lived table, partition it by a hash bucket of ``event_id`` so
+    the join reads only the buckets a batch touches.
     """
     raw = stream_table(spark, source, SHIPMENT_EVENTS, max_files_per_trigger)
-    flat = raw.select(
-        "event_id",
-        "order_id",
-        "order_item_id",
-        F.upper("event_type").alias("event_type"),
-        "event_time",
-        "received_at",
-        "carrier",
-        "location_country",
-        F.col("details.facility").alias("facility"),
-        F.col("details.note").alias("note"),
-    )
-    landed = flat.groupBy("event_id").applyInPandasWithState(
-        _first_copy, LANDED_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = landed.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/land")
-    q = (writer.trigger(availableNow=True) if available_now else writer).start(events_dir)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        firsts = first_copies(batch).select(*LANDED_SCHEMA.fieldNames())
+        if _has_files(spark, events_dir):
+            landed = spark.read.schema(LANDED_SCHEMA).parquet(events_dir).select("event_id")
+            firsts = firsts.join(landed, "event_id", "left_anti")
+        firsts.write.mode("append").parquet(events_dir)
+
+    writer = raw.writeStream.foreachBatch(land).option("checkpointLocation", f"{checkpoint_dir}/land")
+    q = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         q.awaitTermination()
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and any(
+        not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(jpath)
+    )
+
+
 def _landed_stream(spark: SparkSession, events_dir: str) -> DataFrame:
     return spark.readStream.schema(LANDED_SCHEMA).parquet(events_dir)
 
