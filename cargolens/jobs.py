@@ -19,6 +19,7 @@ from cargolens.plans import (
     curation,
     customers,
     delivery,
+    learning,
     markets,
     preview,
     profit,
@@ -335,6 +336,36 @@ def sampled_late_rate_by_region(spark: SparkSession, source_dir: str) -> DataFra
     return approx.sampled_late_rate_by_region(read_order_lines(spark, source_dir))
 
 
+# Learned models
+
+def late_delivery_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.late_delivery_classifier(read_order_lines(spark, source_dir))
+
+
+def fraud_order_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.fraud_order_classifier(read_order_lines(spark, source_dir))
+
+
+def shipping_days_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.shipping_days_regression(read_order_lines(spark, source_dir))
+
+
+def customer_segments_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.customer_segments_clustering(read_order_lines(spark, source_dir))
+
+
+def churn_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.churn_propensity(read_order_lines(spark, source_dir))
+
+
+def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.monthly_sales_forecast(read_order_lines(spark, source_dir))
+
+
+def buyer_type_steady_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.buyer_type_steady_state(spark, read_order_lines(spark, source_dir))
+
+
 # Report refresh
 
 def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
