@@ -4,11 +4,16 @@ The raw export is validated and deduplicated once into the curated table,
 which is written and read back; every analysis then runs on the curated
 table with ``deduplicate=False`` (no per-analysis copy removal, and a short
 lineage), and each result is written as a new snapshot of its table.
+
+The report tables are small aggregates of the same curated table, so their
+jobs are submitted from a few driver threads at once: Spark runs them side
+by side and the cluster is not left idle between one short job and the next.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -64,19 +69,24 @@ _SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def refresh_dashboard(spark: SparkSession, raw_lines: DataFrame, out_dir: str) -> DataFrame:
+def refresh_dashboard(spark: SparkSession, raw_lines: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Curate the export once, write every report table under ``out_dir``, and return (table_name, path, rows).
 
     Each table is written as a new snapshot (see
     :mod:`cargolens.sources.tables`), so a refresh that fails half-way
-    leaves the previous tables readable.
+    leaves the previous tables readable.  Up to ``parallel_jobs`` tables are
+    written at the same time.
     """
     curated, quarantine = curation.curate_order_lines(raw_lines)
     publish(curated, f"{out_dir}/curated_order_lines")
     publish(quarantine, f"{out_dir}/quarantine_order_lines")
     lines = read_current(spark, f"{out_dir}/curated_order_lines", ORDER_LINE_SCHEMA)
-    written = []
-    for name, build in REPORT_TABLES.items():
+
+    def write(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, str, int]:
+        name, build = item
         path = publish(build(lines), f"{out_dir}/{name}")
-        written.append((name, path, spark.read.parquet(path).count()))
+        return name, path, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        written = list(pool.map(write, REPORT_TABLES.items()))
     return spark.createDataFrame(written, _SUMMARY_SCHEMA)
