@@ -61,3 +61,21 @@ def as_wall_clock(instant: ColumnLike) -> Column:
     """Inverse of :func:`as_instant`."""
     micros = F.timestamp_diff("MICROSECOND", F.timestamp_micros(F.lit(0)), _col(instant))
     return F.timestamp_add("MICROSECOND", micros, _epoch())
+
+
+def micros_since_epoch(ts: ColumnLike) -> Column:
+    """Microseconds from the epoch to a zoneless time, as long (no session time zone involved)."""
+    return F.timestamp_diff("MICROSECOND", _epoch(), _col(ts))
+
+
+def at_micros(micros: int | Column | None) -> Column:
+    """The zoneless time ``micros`` microseconds after the epoch (NULL for None).
+
+    Pass a value fetched once with ``first()`` rather than a scalar
+    subquery: Spark evaluates every use of a subquery separately, each one
+    another pass over the input.
+    """
+    if micros is None:
+        return F.lit(None).cast("timestamp_ntz")
+    amount = micros if isinstance(micros, Column) else F.lit(int(micros))
+    return F.timestamp_add("MICROSECOND", amount.cast("long"), _epoch())

@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargolens.functions.dates import day_gap, hour_bucket, month_start
+from cargolens.functions.dates import at_micros, day_gap, hour_bucket, micros_since_epoch, month_start
 from cargolens.functions.rounding import int_div, money_double, r2_ratio
 from cargolens.operators.components import min_label_components
 from cargolens.operators.ranking import with_count_below
 from cargolens.operators.sequence import with_neighbor, with_row_number
 from cargolens.plans._common import is_late, late_count, prepare
 from cargolens.plans._sql import LINES_CTE, r2 as sql_r2
+from cargolens.sources.tables import shared_dir
 
 LINE_ORDER = ["order_date", "order_id", "order_item_id"]
 
@@ -141,20 +142,24 @@ def customer_rfm_scores(lines: DataFrame, deduplicate: bool = True) -> DataFrame
     d = prepare(lines, ["customer_id", "order_date", "order_id", "sales"], deduplicate).where(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     )
-    latest = d.agg(F.max("order_date")).scalar()
+    # Fetched once: a scalar subquery would be evaluated again at every use.
+    latest = at_micros(d.agg(F.max(micros_since_epoch("order_date"))).first()[0])
     per = d.groupBy("customer_id").agg(
         F.max("order_date").alias("_last"),
         F.count_distinct("order_id").alias("frequency"),
         F.coalesce(money_double(F.sum("sales")), F.lit(0.0)).alias("monetary"),
     )
     per = per.select("customer_id", day_gap("_last", latest).alias("recency_days"), "frequency", "monetary")
+    # Stored once: the three rank passes and the final joins all read it.
+    shared_dir(per.sparkSession)
+    per = per.checkpoint()
+    n = per.count()
     per = with_count_below(per, "monetary", "_m_below")
     per = with_count_below(per, "frequency", "_f_below")
     per = with_count_below(per, "recency_days", "_r_below", descending=True)
-    n = per.agg(F.count("*")).scalar()
 
     def score(below: str):
-        return (int_div(F.col(below) * 5, n) + 1).cast("int")
+        return (int_div(F.col(below) * 5, F.lit(n)) + 1).cast("int")
 
     return per.select(
         "customer_id",
