@@ -92,6 +92,10 @@ def customer_address_history(lines: DataFrame, deduplicate: bool = True) -> Data
     for c in ADDRESS:
         same = same & F.col(c).eqNullSafe(F.col("_prev_" + c))
     starts = seq.where(F.col("_prev_order_item_id").isNull() | ~same).select("customer_id", *LINE_ORDER, *ADDRESS)
+    # One row per address change, read four times below: stored once so the
+    # line scan and the first neighbour pass are not run again for each read.
+    shared_dir(starts.sparkSession)
+    starts = starts.checkpoint()
     nxt = with_neighbor(
         starts,
         by=["customer_id"],
