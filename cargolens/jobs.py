@@ -286,6 +286,10 @@ def carrier_transit_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return shipments.carrier_transit_times(read_shipment_events(spark, source_dir))
 
 
+def carrier_event_gap_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shipments.carrier_event_gap_alerts(read_shipment_events(spark, source_dir))
+
+
 def delivery_event_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return shipments.delivery_event_check(read_order_lines(spark, source_dir), read_shipment_events(spark, source_dir))
 

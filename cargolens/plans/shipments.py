@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.functions.dates import day_gap
+from cargolens.functions.dates import at_micros, day_gap, hour_bucket, micros_since_epoch
+from cargolens.operators.sequence import with_neighbor
 from cargolens.plans._common import prepare
 from cargolens.plans._sql import LINES_CTE
 
+# Event types after which a shipment's tracking has ended.
+FINAL_EVENTS = ["DELIVERED", "RETURNED", "CANCELLED"]
+
 EVENT_FIELDS = ["order_id", "order_item_id", "event_type", "event_time", "received_at", "carrier", "location_country"]
 
 
@@ -126,6 +130,67 @@ def delivery_event_check(lines: DataFrame, events: DataFrame, deduplicate: bool
     )
 
 
+def carrier_event_gap_alerts(events: DataFrame, max_gap_hours: int = 72) -> DataFrame:
+    """Shipments whose tracking went quiet for more than ``max_gap_hours`` before a final status.
+
+    Per order, timed events (first copies) are ordered by time, then event
+    id.  Each gap of more than ``max_gap_hours`` between consecutive events
+    is listed when it ends at or before the order's first final event
+    (delivered, returned or cancelled), or when the order has no final
+    event.  An order without a final event whose last event lies more than
+    ``max_gap_hours`` before the latest event of the whole feed is listed
+    as well, with no next event: a parcel that may be lost.
+
+    Consecutive events come from the piece-wise neighbour operator, so an
+    order with a very long history is not sorted in one task; per-order
+    values are partial aggregations.
+    """
+    e = first_copies(events).where(F.col("event_time").isNotNull())
+    e = e.select("event_id", "order_id", "event_type", "event_time", "carrier")
+    limit = max_gap_hours * 3_600_000_000
+    seq = with_neighbor(
+        e,
+        by=["order_id"],
+        order=["event_time", "event_id"],
+        values=["event_type", "event_time", "carrier"],
+        piece=hour_bucket("event_time"),
+        direction="previous",
+        prefix="_prev_",
+    )
+    gap_us = F.timestamp_diff("MICROSECOND", F.col("_prev_event_time"), F.col("event_time"))
+    gaps = seq.where(F.col("_prev_event_time").isNotNull() & (gap_us > limit))
+    per = e.groupBy("order_id").agg(
+        F.min(F.when(F.col("event_type").isin(FINAL_EVENTS), F.col("event_time"))).alias("_final"),
+        F.max(F.struct("event_time", "event_id", "event_type", "carrier")).alias("_last"),
+    )
+    open_ = F.col("_final").isNull()
+    in_transit = gaps.join(per, "order_id").where(open_ | (F.col("event_time") <= F.col("_final")))
+    in_transit = in_transit.select(
+        "order_id",
+        F.col("_prev_carrier").alias("carrier"),
+        F.col("_prev_event_type").alias("last_event_type"),
+        F.col("_prev_event_time").alias("last_event_time"),
+        F.col("event_type").alias("next_event_type"),
+        F.col("event_time").alias("next_event_time"),
+        (gap_us / 3_600_000_000.0).alias("gap_hours"),
+        open_.cast("int").alias("still_open"),
+    )
+    # Fetched once; a scalar subquery would be evaluated again at every use.
+    feed_end = at_micros(e.agg(F.max(micros_since_epoch("event_time"))).first()[0])
+    silent_us = F.timestamp_diff("MICROSECOND", F.col("_last.event_time"), feed_end)
+    silent = per.where(open_ & (silent_us > limit)).select(
+        "order_id",
+        F.col("_last.carrier").alias("carrier"),
+        F.col("_last.event_type").alias("last_event_type"),
+        F.col("_last.event_time").alias("last_event_time"),
+        F.lit(None).cast("string").alias("next_event_type"),
+        F.lit(None).cast("timestamp_ntz").alias("next_event_time"),
+        (silent_us / 3_600_000_000.0).alias("gap_hours"),
+        F.lit(1).alias("still_open"),
+    )
+    return in_transit.unionByName(silent)
+
+
 _FIRST_COPIES = """
 ev AS (SELECT * EXCLUDE (q) FROM (
         SELECT event_id, order_id, order_item_id, upper(event_type) AS event_type, event_time, received_at, carrier,
@@ -175,3 +240,30 @@ SELECT l.order_item_id, l.order_id, l.days_for_shipping_real, k.event_days
 FROM lines l JOIN k ON l.order_id = k.order_id
 WHERE l.days_for_shipping_real IS NULL OR l.days_for_shipping_real <> k.event_days
 """
+
+CARRIER_EVENT_GAP_ALERTS_SQL = f"""
+WITH {_FIRST_COPIES},
+e AS (SELECT * FROM ev WHERE event_time IS NOT NULL),
+s AS (SELECT order_id, event_type, event_time,
+             LAG(event_type) OVER w AS prev_type, LAG(event_time) OVER w AS prev_time, LAG(carrier) OVER w AS prev_carrier
+      FROM e WINDOW w AS (PARTITION BY order_id ORDER BY event_time, event_id)),
+f AS (SELECT order_id,
+             MIN(event_time) FILTER (WHERE event_type IN ('DELIVERED', 'RETURNED', 'CANCELLED')) AS final_time
+      FROM e GROUP BY order_id),
+l AS (SELECT order_id, event_type, event_time, carrier FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY event_time DESC, event_id DESC) AS q FROM e)
+      WHERE q = 1)
+SELECT s.order_id, s.prev_carrier AS carrier, s.prev_type AS last_event_type, s.prev_time AS last_event_time,
+       s.event_type AS next_event_type, s.event_time AS next_event_time,
+       date_diff('microsecond', s.prev_time, s.event_time) / 3600000000.0 AS gap_hours,
+       (CASE WHEN f.final_time IS NULL THEN 1 ELSE 0 END)::INTEGER AS still_open
+FROM s JOIN f ON s.order_id = f.order_id
+WHERE s.prev_time IS NOT NULL AND date_diff('microsecond', s.prev_time, s.event_time) > 72 * 3600000000
+  AND (f.final_time IS NULL OR s.event_time <= f.final_time)
+UNION ALL
+SELECT l.order_id, l.carrier, l.event_type, l.event_time, NULL, NULL,
+       date_diff('microsecond', l.event_time, (SELECT MAX(event_time) FROM e)) / 3600000000.0, 1
+FROM l JOIN f ON l.order_id = f.order_id
+WHERE f.final_time IS NULL
+  AND date_diff('microsecond', l.event_time, (SELECT MAX(event_time) FROM e)) > 72 * 3600000000
+"""
