@@ -290,6 +290,10 @@ def carrier_event_gap_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return shipments.carrier_event_gap_alerts(read_shipment_events(spark, source_dir))
 
 
+def order_tracking_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shipments.order_tracking_funnel(read_order_lines(spark, source_dir), read_shipment_events(spark, source_dir))
+
+
 def delivery_event_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return shipments.delivery_event_check(read_order_lines(spark, source_dir), read_shipment_events(spark, source_dir))
 

@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.functions.dates import at_micros, day_gap, hour_bucket, micros_since_epoch
+from cargolens.functions.dates import at_micros, day_gap, hour_bucket, micros_since_epoch, month_start
+from cargolens.functions.rounding import r2_ratio
 from cargolens.operators.sequence import with_neighbor
 from cargolens.plans._common import prepare
-from cargolens.plans._sql import LINES_CTE
+from cargolens.plans._sql import LINES_CTE, r2 as sql_r2
+
+# Tracking stages in the order a parcel passes them.
+TRACKING_STAGES = ["LABEL_CREATED", "PICKED_UP", "IN_TRANSIT", "OUT_FOR_DELIVERY", "DELIVERED"]
 
 # Event types after which a shipment's tracking has ended.
 FINAL_EVENTS = ["DELIVERED", "RETURNED", "CANCELLED"]
@@ -191,6 +195,41 @@ def carrier_event_gap_alerts(events: DataFrame, max_gap_hours: int = 72) -> Data
     return in_transit.unionByName(silent)
 
 
+def order_tracking_funnel(lines: DataFrame, events: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Per market and order month: orders, orders with any tracking, and the percentage reaching each stage.
+
+    An order's market is the greatest market of its lines and its month
+    that of its earliest line; orders without an order time are left out.
+    An order reaches a stage when it has an event of that type (first
+    copies, any event time).  Percentages are of all the group's orders,
+    tracked or not.  Lines roll up to orders and events to per-order stage
+    flags with partial aggregations; the two per-order tables are joined
+    on the order id.
+    """
+    d = prepare(lines, ["order_id", "market", "order_date"], deduplicate)
+    orders = d.groupBy("order_id").agg(F.max("market").alias("market"), F.min("order_date").alias("_first"))
+    orders = orders.where(F.col("_first").isNotNull())
+    stages = first_copies(events).groupBy("order_id").agg(
+        *[F.max((F.col("event_type") == s).cast("int")).alias(f"_s{i}") for i, s in enumerate(TRACKING_STAGES)]
+    )
+    joined = orders.join(stages.withColumn("_tracked", F.lit(1)), "order_id", "left")
+    per = joined.groupBy("market", month_start("_first").alias("order_month")).agg(
+        F.count("*").alias("orders"),
+        F.count("_tracked").alias("tracked_orders"),
+        *[F.sum(F.coalesce(F.col(f"_s{i}"), F.lit(0))).alias(f"_n{i}") for i in range(len(TRACKING_STAGES))],
+    )
+    return per.select(
+        "market",
+        "order_month",
+        "orders",
+        "tracked_orders",
+        *[
+            r2_ratio(F.col(f"_n{i}") * 100, "orders").alias(f"{s.lower()}_percent")
+            for i, s in enumerate(TRACKING_STAGES)
+        ],
+    )
+
+
 _FIRST_COPIES = """
 ev AS (SELECT * EXCLUDE (q) FROM (
         SELECT event_id, order_id, order_item_id, upper(event_type) AS event_type, event_time, received_at, carrier,
@@ -267,3 +306,22 @@ FROM l JOIN f ON l.order_id = f.order_id
 WHERE f.final_time IS NULL
   AND date_diff('microsecond', l.event_time, (SELECT MAX(event_time) FROM e)) > 72 * 3600000000
 """
+
+_STAGE_FLAGS = ", ".join(
+    f"MAX(CASE WHEN event_type = '{st}' THEN 1 ELSE 0 END) AS s{i}" for i, st in enumerate(TRACKING_STAGES)
+)
+_STAGE_PERCENTS = ", ".join(
+    f"{sql_r2(f'100 * COALESCE(SUM(s.s{i}), 0)', 'COUNT(*)')} AS {st.lower()}_percent"
+    for i, st in enumerate(TRACKING_STAGES)
+)
+
+ORDER_TRACKING_FUNNEL_SQL = f"""
+WITH {LINES_CTE}, {_FIRST_COPIES},
+o AS (SELECT order_id, MAX(market) AS market, MIN(order_date) AS first_date FROM lines GROUP BY order_id
+      HAVING MIN(order_date) IS NOT NULL),
+s AS (SELECT order_id, {_STAGE_FLAGS} FROM ev GROUP BY order_id)
+SELECT o.market, date_trunc('month', o.first_date)::DATE AS order_month, COUNT(*)::BIGINT AS orders,
+       COUNT(s.order_id)::BIGINT AS tracked_orders, {_STAGE_PERCENTS}
+FROM o LEFT JOIN s ON o.order_id = s.order_id
+GROUP BY o.market, date_trunc('month', o.first_date)
+"""

@@ -66,6 +66,7 @@ CASES = [
     (jobs.carrier_transit_times, shipments.CARRIER_TRANSIT_TIMES_SQL),
     (jobs.delivery_event_check, shipments.DELIVERY_EVENT_CHECK_SQL),
     (jobs.carrier_event_gap_alerts, shipments.CARRIER_EVENT_GAP_ALERTS_SQL),
+    (jobs.order_tracking_funnel, shipments.ORDER_TRACKING_FUNNEL_SQL),
     (jobs.ingest_order_lines, curation.INGEST_ORDER_LINES_SQL),
     (jobs.upsert_line_changes, curation.UPSERT_LINE_CHANGES_SQL),
     (jobs.lines_as_of, curation.LINES_AS_OF_SQL),
