@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.llm import line_dedup, mixing, packing, quality, simhash
+from cargolens.llm import chat, language, line_dedup, mixing, packing, quality, shards, simhash, topk, warc
 from cargolens.sources.readers import table_path
+from cargolens.sources.tables import new_run_dir
 
 
 def _table(spark: SparkSession, source_dir: str, name: str, *columns: str) -> DataFrame:
@@ -52,3 +53,41 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents", "doc_id", "text")
     digits = F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint")
     return simhash.groups(docs).select("doc_id", digits, "component_id")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten highest inner products for every hundredth vector."""
+    return topk.search(_table(spark, source_dir, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 100 == 0)
+
+
+def training_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents' token ids written as binary shards in training order: one row per sequence."""
+    docs = _table(spark, source_dir, "documents", "text")
+    return shards.write_shards(docs, new_run_dir(spark, "training-shards"), os.environ["TOKENIZER_DIR"])
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back: one row per record."""
+    folder = new_run_dir(spark, "page-archives")
+    files = warc.write_pages(_table(spark, source_dir, "pages", "page_id", "url", "html"), folder)
+    digest = F.when(F.col("payload").isNull(), F.col("digest")).otherwise(F.sha2("payload", 256))
+    return warc.read_archives(files, folder).select(
+        warc.page_id("record_id").alias("page_id"),
+        "payload_bytes",
+        digest.alias("payload_digest"),
+        "record_type",
+        warc.page_id("refers_to").alias("refers_to"),
+    )
+
+
+def dialogue_perspectives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every conversation rendered with each participant as the assistant: one row per turn and rendering."""
+    return chat.perspectives(_table(spark, source_dir, "conversations", "conv_id", "turn", "role", "text"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each document, learned from four fifths of them."""
+    docs = _table(spark, source_dir, "documents", "doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = language.identify(docs, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
