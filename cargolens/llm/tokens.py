@@ -16,7 +16,7 @@ VOCABULARY = "byte_bpe_50k"
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 _BLOCK = 1 << 16
 _ORDINARY = bytes([0x0A, *range(0x20, 0x7F), *range(0xA1, 0x100)])
-_LONG_WORD = 2000
+_NOT_ORDINARY = (b"  ", b" \n", b"\n ", b"\n\n", b"<|")
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -33,15 +33,13 @@ def _ordinary(piece: str) -> bool:
     """Whether the fast encoder agrees with the exact one on ``piece``.
 
     It would split runs of white space differently, does not know special
-    tokens, is slow on very long words, and is only used for Latin-1 letters.
+    tokens, and is only used for Latin-1 letters.
     """
     try:
         raw = piece.encode("latin-1")
     except UnicodeEncodeError:
         return False
-    if raw.translate(None, _ORDINARY) or any(run in raw for run in (b"  ", b" \n", b"\n ", b"\n\n", b"<|")):
-        return False
-    return len(raw) <= _LONG_WORD or max(map(len, raw.split()), default=0) <= _LONG_WORD
+    return not raw.translate(None, _ORDINARY) and not any(run in raw for run in _NOT_ORDINARY)
 
 
 class Encoder:
