@@ -119,9 +119,13 @@ def training_sample(docs: DataFrame, may_learn: Column, most: int = SAMPLE) -> t
     """Parts of at most ``most`` labelled texts with a letter, drawn by hash, each from a place drawn by hash."""
     draw = F.xxhash64("text", "doc_id")
     latest = F.greatest(F.char_length("text") - 2 * WINDOW, F.lit(0)) + 1
+    part = F.substring("text", (F.pmod(draw, latest) + 1).cast("int"), F.lit(2 * WINDOW))
+    labelled = docs.where(may_learn & F.col("lang").isNotNull())
+    # A first draw of about twice the sample keeps what tasks send to the driver bounded as well.
+    share = min(1.0, 2 * most / max(1, labelled.count()))
     rows = (
-        docs.where(may_learn & F.col("lang").isNotNull() & has_letter(F.col("text")))
-        .select("lang", F.substring("text", (F.pmod(draw, latest) + 1).cast("int"), F.lit(2 * WINDOW)).alias("part"), draw.alias("draw"))
+        labelled.where((F.pmod(draw, F.lit(1 << 40)) < int(share * (1 << 40))) & has_letter(F.col("text")))
+        .select("lang", part.alias("part"), draw.alias("draw"))
         .orderBy("draw", "part")
         .limit(most)
         .collect()
