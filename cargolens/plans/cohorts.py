@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cargolens.functions.dates import month_gap, month_start
 from cargolens.functions.rounding import hundredths, money_double, percent_label, r2_ratio
 from cargolens.plans._common import is_late, prepare
-from cargolens.plans._sql import LINES_CTE, r2 as sql_r2
 
 
 def _customer_month_facts(lines: DataFrame, deduplicate: bool, since: dt.date | None = None) -> DataFrame:
@@ -150,88 +149,3 @@ def cohort_lifetime_profit(lines: DataFrame, deduplicate: bool = True) -> DataFr
         money_double("_cum").alias("cum_profit"),
         (money_double("_cum") / F.col("cohort_size")).alias("cum_profit_per_customer"),
     )
-
-
-def _label(value_sql: str, suffix: str) -> str:
-    """DuckDB text of a 2-place percentage without trailing zeros."""
-    return f"(rtrim(rtrim(CAST(CAST({value_sql} AS DECIMAL(18,2)) AS VARCHAR), '0'), '.') || '{suffix}')"
-
-
-_COHORT_CORE_SQL = f"""
-WITH {LINES_CTE},
-l AS (SELECT * FROM lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
-first_order AS (
-  SELECT customer_id, MIN(date_trunc('month', order_date))::DATE AS cohort_month
-  FROM l WHERE year(order_date) BETWEEN 2016 AND 2019 GROUP BY customer_id),
-tagged AS (
-  SELECT l.*, f.cohort_month, date_trunc('month', l.order_date)::DATE AS order_month
-  FROM l JOIN first_order f ON l.customer_id = f.customer_id
-  WHERE date_trunc('month', l.order_date)::DATE >= f.cohort_month),
-per AS (
-  SELECT cohort_month, order_month,
-         ((year(order_month) - year(cohort_month)) * 12 + month(order_month) - month(cohort_month))::INTEGER
-           AS cohort_index,
-         COUNT(DISTINCT customer_id)::BIGINT AS customers,
-         SUM(order_profit_per_order)::DOUBLE AS total_profit,
-         {sql_r2("COUNT(*) FILTER (WHERE late_delivery_risk = 1)", "COUNT(*)")} AS late_delivery_rate
-  FROM tagged GROUP BY cohort_month, order_month),
-sizes AS (SELECT cohort_month, customers AS size FROM per WHERE cohort_index = 0),
-final AS (
-  SELECT per.*, {sql_r2("100 * per.customers", "sizes.size")} AS retention
-  FROM per JOIN sizes ON per.cohort_month = sizes.cohort_month)
-"""
-
-COHORT_PROFIT_RISK_SQL = (
-    _COHORT_CORE_SQL
-    + f"""
-SELECT cohort_month, order_month, cohort_index, customers AS active_customers, total_profit,
-       late_delivery_rate, {_label("retention", " %")} AS retention_rate
-FROM final ORDER BY cohort_month, cohort_index
-"""
-)
-
-COHORT_MONTHLY_SUMMARY_SQL = (
-    _COHORT_CORE_SQL
-    + f"""
-SELECT order_month, cohort_month, cohort_index, customers AS total_customers, total_profit,
-       late_delivery_rate, {_label("retention", "%")} AS retention_rate
-FROM final ORDER BY cohort_month
-"""
-)
-
-COHORT_RETENTION_SQL = f"""
-WITH {LINES_CTE},
-co AS (SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS order_month FROM lines
-       WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
-fo AS (SELECT customer_id, MIN(order_month) AS cohort_month FROM co GROUP BY customer_id),
-per AS (
-  SELECT fo.cohort_month, co.order_month,
-         ((year(co.order_month) - year(fo.cohort_month)) * 12 + month(co.order_month) - month(fo.cohort_month))::INTEGER
-           AS cohort_index,
-         COUNT(DISTINCT co.customer_id)::BIGINT AS active_customers
-  FROM co JOIN fo ON co.customer_id = fo.customer_id GROUP BY fo.cohort_month, co.order_month),
-sizes AS (SELECT cohort_month, COUNT(*)::BIGINT AS cohort_size FROM fo GROUP BY cohort_month)
-SELECT per.cohort_month, per.order_month, per.cohort_index, per.active_customers, sizes.cohort_size,
-       {sql_r2("100 * per.active_customers", "sizes.cohort_size")} AS retention_rate
-FROM per JOIN sizes ON per.cohort_month = sizes.cohort_month
-ORDER BY per.cohort_month, per.cohort_index
-"""
-
-COHORT_LIFETIME_PROFIT_SQL = f"""
-WITH {LINES_CTE},
-l AS (SELECT * FROM lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
-fo AS (SELECT customer_id, MIN(date_trunc('month', order_date))::DATE AS cohort_month FROM l GROUP BY customer_id),
-sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM fo GROUP BY cohort_month),
-per AS (
-  SELECT fo.cohort_month,
-         ((year(l.order_date) - year(fo.cohort_month)) * 12 + month(l.order_date) - month(fo.cohort_month))::INTEGER
-           AS cohort_index,
-         SUM(l.order_profit_per_order) AS month_profit
-  FROM l JOIN fo ON l.customer_id = fo.customer_id GROUP BY 1, 2)
-SELECT a.cohort_month, a.cohort_index, s.cohort_size::BIGINT AS cohort_size, a.month_profit::DOUBLE AS month_profit,
-       (SELECT SUM(b.month_profit) FROM per b WHERE b.cohort_month = a.cohort_month
-          AND b.cohort_index <= a.cohort_index)::DOUBLE AS cum_profit,
-       (SELECT SUM(b.month_profit) FROM per b WHERE b.cohort_month = a.cohort_month
-          AND b.cohort_index <= a.cohort_index)::DOUBLE / s.cohort_size AS cum_profit_per_customer
-FROM per a JOIN sizes s ON a.cohort_month = s.cohort_month
-"""

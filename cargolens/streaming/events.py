@@ -228,6 +228,18 @@ def hourly_exceptions(events: DataFrame) -> DataFrame:
     )
 
 
+def with_open_windows(final: DataFrame, events: DataFrame) -> DataFrame:
+    """The windows a stream has written, and those it still holds open, counted from its landed events.
+
+    Completes the report at the end of the present input: the newest windows
+    are written only once later events close them.
+    """
+    windows = hourly_exceptions(events)
+    written = final.select(F.col("location_country").alias("_country"), F.col("window_start").alias("_start"))
+    same = windows["location_country"].eqNullSafe(written["_country"]) & (windows["window_start"] == written["_start"])
+    return final.unionByName(windows.join(written, same, "left_anti"))
+
+
 def late_event_report(events: DataFrame) -> DataFrame:
     """Per carrier and arrival day: late events and the longest delay in hours."""
     late = events.where(_is_late())
@@ -332,7 +344,8 @@ def stream_latest_shipment_status_job(spark: SparkSession, source_dir: str) -> D
 def stream_hourly_exceptions_by_country_job(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _land(spark, source_dir, "stream_hourly_exceptions_by_country")
     stream_hourly_exceptions(spark, f"{run}/events", f"{run}/hourly", f"{run}/late_events", f"{run}/checkpoints")
-    return spark.read.parquet(f"{run}/hourly")
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(f"{run}/events")
+    return with_open_windows(spark.read.parquet(f"{run}/hourly"), landed)
 
 
 def stream_late_event_report_job(spark: SparkSession, source_dir: str) -> DataFrame:

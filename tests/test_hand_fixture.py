@@ -198,3 +198,48 @@ def test_cohort_keeps_lines_after_range(spark, lines):
     )
     out = cohorts.cohort_profit_risk(lines.unionByName(later)).collect()
     assert any(r.order_month == dt.date(2020, 5, 1) for r in out)
+
+
+def _rows(df):
+    return sorted(tuple(str(v) for v in r) for r in df.collect())
+
+
+def test_cohort_monthly_summary(lines):
+    assert _rows(cohorts.cohort_monthly_summary(lines)) == [
+        ("2016-01-01", "2016-01-01", "0", "3", "-50.0", "0.5", "100%"),
+        ("2016-02-01", "2016-01-01", "1", "1", "0.0", "0.0", "33.33%"),
+        ("2016-03-01", "2016-01-01", "2", "1", "7.0", "0.0", "33.33%"),
+        ("2016-04-01", "2016-01-01", "3", "2", "23.0", "0.67", "66.67%"),
+    ]
+
+
+def test_cohort_lifetime_profit_adds_up(lines):
+    out = cohorts.cohort_lifetime_profit(lines).collect()
+    found = {(str(r.cohort_month), r.cohort_index): (r.cohort_size, r.month_profit, round(r.cum_profit, 2)) for r in out}
+    assert found == {
+        ("2015-12-01", 0): (2, 12.01, 12.01),
+        ("2015-12-01", 1): (2, -25.0, -12.99),
+        ("2015-12-01", 2): (2, 0.0, -12.99),
+        ("2015-12-01", 3): (2, 7.0, -5.99),
+        ("2015-12-01", 4): (2, 8.0, 2.01),
+        ("2016-01-01", 0): (2, -25.0, -25.0),
+        ("2016-01-01", 3): (2, 15.0, -10.0),
+    }
+
+
+def test_rolling_repeat_rate_averages_three_months(lines):
+    found = [r.rolling_repeat_rate_3_months for r in repeat.rolling_repeat_rate(lines).collect()]
+    assert found == pytest.approx([0.0, 33.33 / 2, 133.33 / 3, 233.33 / 3, 100.0])
+
+
+def test_monthly_repeat_rate_by_segment(lines):
+    assert _rows(repeat.monthly_repeat_rate_by_segment(lines)) == [
+        ("Consumer", "2015-12", "1", "0", "1", "0.0"),
+        ("Consumer", "2016-01", "2", "1", "1", "50.0"),
+        ("Consumer", "2016-02", "1", "1", "0", "100.0"),
+        ("Consumer", "2016-03", "1", "1", "0", "100.0"),
+        ("Consumer", "2016-04", "1", "1", "0", "100.0"),
+        ("Corporate", "2016-01", "1", "0", "1", "0.0"),
+        ("Corporate", "2016-04", "1", "1", "0", "100.0"),
+        ("Home Office", "2015-12", "1", "0", "1", "0.0"),
+    ]

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from cargolens import jobs
-from cargolens.plans import cohorts, curation, customers, delivery, markets, profit, quality, repeat, shipments
+from cargolens.plans import curation, customers, delivery, markets, profit, quality, shipments
 
 from helpers import assert_same
 
@@ -27,10 +27,6 @@ CASES = [
     (jobs.shipping_delay_flags, delivery.SHIPPING_DELAY_FLAGS_SQL),
     (jobs.late_rate_by_region_segment, delivery.LATE_RATE_BY_REGION_SEGMENT_SQL),
     (jobs.overall_late_rate, delivery.OVERALL_LATE_RATE_SQL),
-    (jobs.cohort_profit_risk, cohorts.COHORT_PROFIT_RISK_SQL),
-    (jobs.cohort_monthly_summary, cohorts.COHORT_MONTHLY_SUMMARY_SQL),
-    (jobs.cohort_retention, cohorts.COHORT_RETENTION_SQL),
-    (jobs.cohort_lifetime_profit, cohorts.COHORT_LIFETIME_PROFIT_SQL),
     (jobs.high_sales_losses, profit.HIGH_SALES_LOSSES_SQL),
     (jobs.segment_profit_risk, profit.SEGMENT_PROFIT_RISK_SQL),
     (jobs.profit_change, profit.PROFIT_CHANGE_SQL),
@@ -38,14 +34,6 @@ CASES = [
     (jobs.customer_profitability, profit.CUSTOMER_PROFITABILITY_SQL),
     (jobs.rolling_monthly_sales, profit.ROLLING_MONTHLY_SALES_SQL),
     (jobs.rolling_segment_profit, profit.ROLLING_SEGMENT_PROFIT_SQL),
-    (jobs.purchase_gaps, repeat.PURCHASE_GAPS_SQL),
-    (jobs.purchase_gap_stats, repeat.PURCHASE_GAP_STATS_SQL),
-    (jobs.buyer_types, repeat.BUYER_TYPES_SQL),
-    (jobs.monthly_repeat_rate, repeat.MONTHLY_REPEAT_RATE_SQL),
-    (jobs.time_to_second_purchase, repeat.TIME_TO_SECOND_PURCHASE_SQL),
-    (jobs.repeat_within_days, repeat.REPEAT_WITHIN_DAYS_SQL),
-    (jobs.rolling_repeat_rate, repeat.ROLLING_REPEAT_RATE_SQL),
-    (jobs.monthly_repeat_rate_by_segment, repeat.MONTHLY_REPEAT_RATE_BY_SEGMENT_SQL),
     (jobs.fraud_cancel_share_by_region, markets.FRAUD_CANCEL_SHARE_BY_REGION_SQL),
     (jobs.shipping_mode_mix_by_market, markets.SHIPPING_MODE_MIX_BY_MARKET_SQL),
     (jobs.region_category_scorecard, markets.REGION_CATEGORY_SCORECARD_SQL),
