@@ -33,15 +33,19 @@ def month_gap(start: ColumnLike, end: ColumnLike) -> Column:
     return ((F.year(e) - F.year(s)) * 12 + (F.month(e) - F.month(s))).cast("int")
 
 
-def hour_bucket(ts: ColumnLike) -> Column:
+def hour_bucket(ts: ColumnLike, then_by: ColumnLike | None = None) -> Column:
     """Whole hours since the epoch (long); NULL times map below every real hour.
 
     Used to split one customer's long history into ordered pieces; the
-    mapping is monotone, so piece order is time order.
+    mapping is monotone, so piece order is time order.  Rows without a time
+    are split by ranges of ``then_by``, the non-negative id that orders them.
     """
     c = _col(ts)
     hours = F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(c)
-    return F.coalesce(hours, F.lit(-(2**62)).cast("long"))
+    untimed = F.lit(-(2**62)).cast("long")
+    if then_by is not None:
+        untimed = untimed + F.shiftright(_col(then_by).cast("long"), 12)
+    return F.coalesce(hours, untimed)
 
 
 def _epoch() -> Column:

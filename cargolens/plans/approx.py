@@ -4,8 +4,8 @@ These trade exactness for bounded memory: distinct counts use
 HyperLogLog++ sketches and quantiles Greenwald-Khanna summaries, both merged
 across partitions without shuffling the raw values.  The top-products
 report stays exact because its group table is bounded by the catalogue.
-The stratified sample draws a fixed number of lines per region with a
-per-partition top-k on a hash key, so no region is ever gathered whole.
+The stratified sample draws a fixed number of lines per region by a hash key,
+first within slices of a region, so no region is ever gathered whole.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from cargolens.functions.dates import month_label
 from cargolens.plans._common import is_late, prepare
 
+# Parts in which a region's lines are ranked before the region as a whole.
+REGION_SLICES = 64
+
 
 def approx_monthly_distinct_customers(lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Per market and ``yyyy-MM``: estimated distinct customers (HyperLogLog++) and the exact line count.
@@ -67,15 +70,17 @@ def sampled_late_rate_by_region(
     """Late share per order region estimated from a uniform sample of ``per_region`` lines (all lines if fewer).
 
     Each line gets a pseudo-random key from a seeded hash of its line id;
-    the ``per_region`` smallest keys of each region form the sample.  Spark
-    runs the rank filter as a per-partition top-k before the shuffle, so a
-    region's lines are never gathered in one task, and the hash makes the
-    sample identical when a task is recomputed.
+    the ``per_region`` smallest keys of each region form the sample.  They are
+    among the smallest keys of each of a region's slices, so one task ranks a
+    slice, and a last one only what the slices keep.  The hash makes the sample
+    identical when a task is recomputed.
     """
     d = prepare(lines, ["order_region", "late_delivery_risk"], deduplicate)
     keyed = d.withColumn("_key", F.xxhash64(F.lit(seed), F.col("order_item_id")))
-    w = Window.partitionBy("order_region").orderBy("_key", "order_item_id")
-    sample = keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per_region)
+    sample = keyed.withColumn("_slice", F.pmod("_key", F.lit(REGION_SLICES)))
+    for group in (["order_region", "_slice"], ["order_region"]):
+        w = Window.partitionBy(*group).orderBy("_key", "order_item_id")
+        sample = sample.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per_region)
     return sample.groupBy("order_region").agg(
         F.count("*").alias("sample_lines"),
         (F.count_if(is_late()).cast("double") / F.count("*").cast("double")).alias("est_late_rate"),

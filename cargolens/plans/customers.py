@@ -77,7 +77,7 @@ def customer_address_history(lines: DataFrame, deduplicate: bool = True) -> Data
     d = lines.select("customer_id", *LINE_ORDER, *ADDRESS).where(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     )
-    piece = hour_bucket("order_date")
+    piece = hour_bucket("order_date", "order_id")
     seq = with_neighbor(
         d,
         by=["customer_id"],
@@ -101,11 +101,11 @@ def customer_address_history(lines: DataFrame, deduplicate: bool = True) -> Data
         by=["customer_id"],
         order=LINE_ORDER,
         values=["order_item_id", "order_date"],
-        piece=hour_bucket("order_date"),
+        piece=hour_bucket("order_date", "order_id"),
         direction="next",
         prefix="_next_",
     )
-    numbered = with_row_number(nxt, ["customer_id"], LINE_ORDER, hour_bucket("order_date"), "version")
+    numbered = with_row_number(nxt, ["customer_id"], LINE_ORDER, hour_bucket("order_date", "order_id"), "version")
     return numbered.select(
         "customer_id",
         F.col("version").cast("int").alias("version"),
@@ -234,10 +234,9 @@ def customer_identity_clusters(lines: DataFrame) -> DataFrame:
     links = by_email.unionByName(by_address).distinct()
     entities = d.select("customer_id").distinct()
     labels = min_label_components(entities, links, entity="customer_id", node="node")
-    return labels.select(
-        F.col("entity").alias("customer_id"),
-        F.col("label").alias("cluster_id"),
-        F.count("*").over(Window.partitionBy("label")).alias("cluster_size"),
+    sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
+    return labels.join(sizes, "label").select(
+        F.col("entity").alias("customer_id"), F.col("label").alias("cluster_id"), "cluster_size"
     )
 
 

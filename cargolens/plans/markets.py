@@ -208,9 +208,9 @@ def market_month_kpis(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
         return left.join(r, cond, "left").drop("_m", "_mo").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
 
     k = attach(attach(base, orders, "orders"), customers, "customers")
-    prior = k.select(F.col("market").alias("_pm"), F.col("order_month").alias("_pmo"), F.col("_sales").alias("_prev"))
-    cond = k["market"].eqNullSafe(prior["_pm"]) & (prior["_pmo"] == F.add_months(k["order_month"], -12))
-    k = k.join(prior, cond, "left")
+    month_number = F.year("order_month") * 12 + F.month("order_month")
+    year_earlier = Window.partitionBy("market").orderBy(month_number).rangeBetween(-12, -12)
+    k = k.withColumn("_prev", F.max("_sales").over(year_earlier))
     return k.select(
         "market",
         "order_month",

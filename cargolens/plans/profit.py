@@ -65,11 +65,13 @@ def profit_change(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
         by=["customer_id"],
         order=["order_date", "order_id", "order_item_id"],
         values=["order_profit_per_order"],
-        piece=hour_bucket("order_date"),
+        piece=hour_bucket("order_date", "order_id"),
         direction="next",
         prefix="next_",
         deduplicate=deduplicate,
     )
+    # The whole line order as sort key lets range partitions split one customer's lines.
+    seq = seq.orderBy(*[F.asc_nulls_first(c) for c in ("customer_id", "order_date", "order_id", "order_item_id")])
     return seq.select(
         "customer_id",
         "order_id",
@@ -77,7 +79,7 @@ def profit_change(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
         money_double("order_profit_per_order").alias("order_profit_per_order"),
         money_double("next_order_profit_per_order").alias("next_order_profit"),
         money_double(F.col("next_order_profit_per_order") - F.col("order_profit_per_order")).alias("profit_diff"),
-    ).orderBy(F.asc_nulls_first("customer_id"))
+    )
 
 
 def product_lifecycle(lines: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from cargolens.functions.text import canonical
 from cargolens.operators.dedup import distinct_lines
-from cargolens.operators.joins import broadcast_if_small
 from cargolens.plans._common import is_late, prepare
 from cargolens.plans._sql import LINES_CTE
 from cargolens.sources.schema import ORDER_LINE_COLUMNS, PERSONAL_COLUMNS
@@ -40,7 +39,8 @@ def data_quality_profile(lines: DataFrame) -> DataFrame:
     is unpivoted to (column, text) pairs with ``stack``, and the pairs are
     deduplicated with a partial aggregation before the shuffle.  Text of a
     value is unique per value, so text distinct counts equal value distinct
-    counts.  ``repeated_rows`` is rows minus distinct ``order_item_id``.
+    counts.  ``repeated_rows`` is rows minus distinct ``order_item_id``, taken
+    from the same counts by a window over the profile's few rows.
     """
     columns = [c for c in ORDER_LINE_COLUMNS if c in lines.columns]
     stats = lines.agg(
@@ -71,7 +71,8 @@ def data_quality_profile(lines: DataFrame) -> DataFrame:
         )
     ).where(F.col("v").isNotNull())
     distinct_counts = pairs.distinct().groupBy("column_name").agg(F.count("*").alias("distinct_count"))
-    id_count = distinct_counts.where(F.col("column_name") == "order_item_id").select("distinct_count").scalar()
+    is_line_id = F.col("column_name") == "order_item_id"
+    id_count = F.max(F.when(is_line_id, F.col("distinct_count"))).over(Window.partitionBy())
     profile = stacked_stats.join(distinct_counts, "column_name", "left")
     return profile.select(
         "column_name",
@@ -115,14 +116,14 @@ def region_conformance(lines: DataFrame, countries: DataFrame, deduplicate: bool
     """Lines whose country, region or market do not match the country reference table.
 
     ``problem`` is 'unknown_country', else 'region_mismatch', else
-    'market_mismatch'.  The reference table is broadcast only after a size
-    check; beyond the limit Spark shuffles both sides.
+    'market_mismatch'.  Spark broadcasts the reference table as long as its
+    measured size allows it.
     """
     d = prepare(lines, ["order_country", "order_region", "market"], deduplicate)
     ref = countries.select(
         F.col("country_name"), F.col("order_region").alias("expected_region"), F.col("market").alias("expected_market")
     )
-    joined = d.join(broadcast_if_small(ref), d["order_country"] == ref["country_name"], "left")
+    joined = d.join(ref, d["order_country"] == ref["country_name"], "left")
     problem = (
         F.when(F.col("country_name").isNull(), "unknown_country")
         .when(~F.col("order_region").eqNullSafe(F.col("expected_region")), "region_mismatch")
@@ -173,11 +174,16 @@ def text_key_variants(
 
 
 def mask_personal_columns(lines: DataFrame) -> DataFrame:
-    """One row per line with every personal customer field set to NULL; all other columns unchanged."""
-    present = [c for c in ORDER_LINE_COLUMNS if c in lines.columns]
-    d = distinct_lines(lines.select(*present))
-    types = {f.name: f.dataType for f in d.schema.fields}
-    return d.select(*[F.lit(None).cast(types[c]).alias(c) if c in PERSONAL_COLUMNS else F.col(c) for c in present])
+    """One row per line with every personal customer field set to NULL; all other columns unchanged.
+
+    The fields are blanked before copies are removed, so they never enter a shuffle.
+    """
+    masked = [
+        F.lit(None).cast(lines.schema[c].dataType).alias(c) if c in PERSONAL_COLUMNS else F.col(c)
+        for c in ORDER_LINE_COLUMNS
+        if c in lines.columns
+    ]
+    return distinct_lines(lines.select(*masked))
 
 
 LATE_FLAG_CONSISTENCY_SQL = f"""

@@ -43,14 +43,46 @@ def _rows(rows):
     return sorted(tuple(_norm(v) for v in r) for r in rows)
 
 
-def assert_same(df: DataFrame, sql: str, source_dir: str, ordered_by: list[str] | None = None) -> None:
-    """Same columns, same number of rows and the same values (order-insensitive)."""
+DUCK_TYPES = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE",
+    "string": "VARCHAR",
+    "timestamp_ntz": "TIMESTAMP",
+    "date": "DATE",
+}
+
+
+def assert_sorted(rows: list, ordered_by: str) -> None:
+    """Rows come in the order of the named columns, ``-`` for descending; NULL is the smallest value."""
+    columns = ordered_by.split()
+    expected = list(rows)
+    for c in reversed(columns):
+        known = [r for r in expected if r[c.lstrip("-")] is not None]
+        known.sort(key=lambda r: r[c.lstrip("-")], reverse=c.startswith("-"))
+        unknown = [r for r in expected if r[c.lstrip("-")] is None]
+        expected = known + unknown if c.startswith("-") else unknown + known
+    keys = [c.lstrip("-") for c in columns]
+    assert [[r[k] for k in keys] for r in rows] == [[r[k] for k in keys] for r in expected]
+
+
+def assert_same(df: DataFrame, sql: str, source_dir: str, ordered_by: str = "") -> None:
+    """Same columns and types, the same rows, and the order that the report promises."""
     con = duck(source_dir)
     rel = con.sql(sql)
     expected = rel.fetchall()
     got = df.collect()
     assert df.columns == list(rel.columns), (df.columns, rel.columns)
+    types = [f.dataType.simpleString() for f in df.schema]
+    assert [DUCK_TYPES.get(t, t.upper()) for t in types] == [str(t) for t in rel.types]
     assert len(got) == len(expected), (len(got), len(expected))
+    assert_sorted(got, ordered_by)
     g, e = _rows(got), _rows(expected)
     for a, b in zip(g, e):
         assert a == b, (a, b)
+
+
+def same_rows(got: DataFrame, expected: DataFrame) -> None:
+    """Same column names, types and rows, in any order."""
+    assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in expected.schema]
+    assert _rows(got.collect()) == _rows(expected.collect())

@@ -60,6 +60,21 @@ CASES = [
     (jobs.lines_as_of, curation.LINES_AS_OF_SQL),
 ]
 
+ORDERS = {
+    jobs.late_rate_by_country: "-late_deliveries_ratio",
+    jobs.delivery_status_by_region: "order_region",
+    jobs.late_by_calendar_month: "ord_month",
+    jobs.shipping_efficiency_by_segment: "-total_profit",
+    jobs.risk_score: "order_region -supply_risk_score",
+    jobs.monthly_late_trend: "month",
+    jobs.late_rate_by_region_segment: "order_region -late_delivery_orders",
+    jobs.segment_profit_risk: "-total_profit",
+    jobs.profit_change: "customer_id",
+    jobs.product_lifecycle: "category_name lifecycle_days",
+    jobs.customer_profitability: "-late_delivery_rate_percent -total_orders profit_per_order",
+    jobs.rolling_monthly_sales: "order_month",
+}
+
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("tables", ["odd", "sf0.001"])
@@ -67,4 +82,4 @@ def test_matches_reference_sql(spark, job, sql, tables):
     from conftest import data_root
 
     source = f"{data_root()}/{tables}"
-    assert_same(job(spark, source), sql, source)
+    assert_same(job(spark, source), sql, source, ORDERS.get(job, ""))
