@@ -300,18 +300,24 @@ def delivery_event_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Curation and corrections
 
-def ingest_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validate and deduplicate the export; write the curated table and the quarantine; return the curated table."""
-    run = new_run_dir(spark, "ingest_order_lines")
+def ingest_order_lines(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate and deduplicate the export; write the curated table and the quarantine; return the curated table.
+
+    A run with the ``out_dir`` of an earlier one replaces its tables.
+    """
+    run = out_dir or new_run_dir(spark, "ingest_order_lines")
     curated, quarantine = curation.curate_order_lines(read_order_lines(spark, source_dir))
     publish(curated, f"{run}/curated_order_lines")
     publish(quarantine, f"{run}/quarantine_order_lines")
     return read_current(spark, f"{run}/curated_order_lines", ORDER_LINE_SCHEMA)
 
 
-def upsert_line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Curate, merge the correction feed, write merged lines and the unmatched-change report; return merged lines."""
-    run = new_run_dir(spark, "upsert_line_changes")
+def upsert_line_changes(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Curate, merge the correction feed, write merged lines and the unmatched-change report; return merged lines.
+
+    A run with the ``out_dir`` of an earlier one replaces its tables.
+    """
+    run = out_dir or new_run_dir(spark, "upsert_line_changes")
     curated, _ = curation.curate_order_lines(read_order_lines(spark, source_dir))
     publish(curated, f"{run}/curated_order_lines")
     curated = read_current(spark, f"{run}/curated_order_lines", ORDER_LINE_SCHEMA)

@@ -53,34 +53,53 @@ def curate_order_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return curated, quarantine
 
 
-def _latest_changes(changes: DataFrame) -> DataFrame:
-    """Per line: whether any delete exists, and each field's last non-NULL update value."""
-    ch = changes.distinct()
+def change_parts(changes: DataFrame) -> DataFrame:
+    """What each change says about its line: a delete, and new values with their place in change order."""
     is_update = F.col("op") == "U"
-    latest = [
-        F.max(F.when(is_update & F.col(c).isNotNull(), F.struct("changed_at", "change_id", c))).alias(f"_new_{c}")
-        for c in CHANGEABLE_COLUMNS
-    ]
-    return ch.groupBy("order_item_id").agg(F.max(F.col("op") == "D").alias("_deleted"), *latest)
+    return changes.select(
+        "order_item_id",
+        (F.col("op") == "D").alias("_deleted"),
+        *[
+            F.when(is_update & F.col(c).isNotNull(), F.struct("changed_at", "change_id", c)).alias(f"_new_{c}")
+            for c in CHANGEABLE_COLUMNS
+        ],
+    )
 
 
-def merge_line_changes(curated: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(merged lines, unmatched change rows).
+def latest_changes(parts: DataFrame) -> DataFrame:
+    """Per line: whether any delete exists, and each field's last non-NULL update value.
 
-    An update sets each field it holds non-NULL; a delete removes the line,
-    and changes after a delete cannot bring it back.  Change rows naming no
-    curated line are returned as the second table (each distinct row once).
+    Only maxima are taken, so copies and the order of arrival change nothing,
+    and results can be merged again with later changes.
     """
-    per_line = _latest_changes(changes)
-    joined = curated.join(per_line, "order_item_id", "left")
-    merged = joined.where(~F.coalesce(F.col("_deleted"), F.lit(False))).select(
+    fields = ["_deleted", *[f"_new_{c}" for c in CHANGEABLE_COLUMNS]]
+    return parts.groupBy("order_item_id").agg(*[F.max(f).alias(f) for f in fields])
+
+
+def apply_latest(curated: DataFrame, latest: DataFrame) -> DataFrame:
+    """``curated`` with each line's latest changes applied, without the deleted lines."""
+    joined = curated.join(latest, "order_item_id", "left")
+    return joined.where(~F.coalesce(F.col("_deleted"), F.lit(False))).select(
         *[
             F.coalesce(F.col(f"_new_{c}").getField(c), F.col(c)).alias(c) if c in CHANGEABLE_COLUMNS else F.col(c)
             for c in ORDER_LINE_COLUMNS
         ]
     )
-    unmatched = changes.distinct().join(curated.select("order_item_id"), "order_item_id", "left_anti")
-    return merged, unmatched
+
+
+def unmatched_changes(curated: DataFrame, changes: DataFrame) -> DataFrame:
+    """The change rows that name no curated line, each distinct row once."""
+    return changes.distinct().join(curated.select("order_item_id"), "order_item_id", "left_anti").select(*changes.columns)
+
+
+def merge_line_changes(curated: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(merged lines, unmatched change rows).
+
+    An update sets each field it holds non-NULL; a delete removes the line,
+    and changes after a delete cannot bring it back.  Change rows naming no
+    curated line are returned as the second table (each distinct row once).
+    """
+    return apply_latest(curated, latest_changes(change_parts(changes))), unmatched_changes(curated, changes)
 
 
 def lines_as_of(curated: DataFrame, changes: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -1,11 +1,11 @@
 """Refreshing every table the delivery-risk report reads.
 
-The raw export is validated and deduplicated once into the curated table,
-which is written and read back; every analysis then runs on the curated
-table with ``deduplicate=False`` (no per-analysis copy removal, and a short
-lineage), and each result is written as a new snapshot of its table.
+Copies of lines are removed once into a stored table, and the analyses run on it
+with ``deduplicate=False`` (no copy removal of their own, and a short lineage).
+Reports that list every exported row read the export itself.  So each table equals
+what its analysis gives on the export.  Each is written as a new snapshot.
 
-The report tables are small aggregates of the same curated table, so their
+The report tables are small aggregates of the same lines, so their
 jobs are submitted from a few driver threads at once: Spark runs them side
 by side and the cluster is not left idle between one short job and the next.
 """
@@ -18,7 +18,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cargolens.plans import cohorts, curation, customers, delivery, markets, preview, profit, quality, repeat
+from cargolens.operators.dedup import distinct_lines
+from cargolens.plans import cohorts, customers, delivery, markets, preview, profit, quality, repeat
 from cargolens.sources.schema import ORDER_LINE_SCHEMA
 from cargolens.sources.tables import publish, read_current
 
@@ -32,13 +33,12 @@ REPORT_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "risk_score": lambda c: delivery.risk_score(c, deduplicate=False),
     "monthly_late_trend": lambda c: delivery.monthly_late_trend(c, deduplicate=False),
     "rolling_late_rate_by_region": lambda c: delivery.rolling_late_rate_by_region(c, deduplicate=False),
-    "shipping_delay_flags": delivery.shipping_delay_flags,
     "late_rate_by_region_segment": lambda c: delivery.late_rate_by_region_segment(c, deduplicate=False),
     "overall_late_rate": lambda c: delivery.overall_late_rate(c, deduplicate=False),
     "cohort_profit_risk": lambda c: cohorts.cohort_profit_risk(c, deduplicate=False),
     "cohort_monthly_summary": lambda c: cohorts.cohort_monthly_summary(c, deduplicate=False),
     "cohort_retention": cohorts.cohort_retention,
-    "high_sales_losses": profit.high_sales_losses,
+    "cohort_lifetime_profit": lambda c: cohorts.cohort_lifetime_profit(c, deduplicate=False),
     "segment_profit_risk": lambda c: profit.segment_profit_risk(c, deduplicate=False),
     "profit_change": lambda c: profit.profit_change(c, deduplicate=False),
     "product_lifecycle": profit.product_lifecycle,
@@ -52,11 +52,17 @@ REPORT_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "time_to_second_purchase": repeat.time_to_second_purchase,
     "repeat_within_days": repeat.repeat_within_days,
     "rolling_repeat_rate": repeat.rolling_repeat_rate,
+    "monthly_repeat_rate_by_segment": repeat.monthly_repeat_rate_by_segment,
     "region_category_scorecard": lambda c: markets.region_category_scorecard(c, deduplicate=False),
     "market_month_kpis": lambda c: markets.market_month_kpis(c, deduplicate=False),
     "customer_dimension": customers.customer_dimension,
     "order_rollup": lambda c: customers.order_rollup(c, deduplicate=False),
     "late_flag_consistency": lambda c: quality.late_flag_consistency(c, deduplicate=False),
+}
+
+ROW_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "shipping_delay_flags": delivery.shipping_delay_flags,
+    "high_sales_losses": profit.high_sales_losses,
     "preview_rows": preview.preview_rows,
 }
 
@@ -70,23 +76,23 @@ _SUMMARY_SCHEMA = T.StructType(
 
 
 def refresh_dashboard(spark: SparkSession, raw_lines: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
-    """Curate the export once, write every report table under ``out_dir``, and return (table_name, path, rows).
+    """Remove the export's copies once, write every report table under ``out_dir``, and return (table_name, path, rows).
 
     Each table is written as a new snapshot (see
     :mod:`cargolens.sources.tables`), so a refresh that fails half-way
     leaves the previous tables readable.  Up to ``parallel_jobs`` tables are
     written at the same time.
     """
-    curated, quarantine = curation.curate_order_lines(raw_lines)
-    publish(curated, f"{out_dir}/curated_order_lines")
-    publish(quarantine, f"{out_dir}/quarantine_order_lines")
-    lines = read_current(spark, f"{out_dir}/curated_order_lines", ORDER_LINE_SCHEMA)
+    publish(distinct_lines(raw_lines), f"{out_dir}/order_lines_once")
+    once = read_current(spark, f"{out_dir}/order_lines_once", ORDER_LINE_SCHEMA)
+    reports = [(name, build, once) for name, build in REPORT_TABLES.items()]
+    reports += [(name, build, raw_lines) for name, build in ROW_TABLES.items()]
 
-    def write(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, str, int]:
-        name, build = item
+    def write(report: tuple[str, Callable[[DataFrame], DataFrame], DataFrame]) -> tuple[str, str, int]:
+        name, build, lines = report
         path = publish(build(lines), f"{out_dir}/{name}")
         return name, path, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-        written = list(pool.map(write, REPORT_TABLES.items()))
+        written = list(pool.map(write, reports))
     return spark.createDataFrame(written, _SUMMARY_SCHEMA)

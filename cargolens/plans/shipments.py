@@ -26,8 +26,11 @@ FINAL_EVENTS = ["DELIVERED", "RETURNED", "CANCELLED"]
 EVENT_FIELDS = ["order_id", "order_item_id", "event_type", "event_time", "received_at", "carrier", "location_country"]
 
 
-def first_copies(events: DataFrame) -> DataFrame:
-    """One row per ``event_id``: the copy with the earliest ``received_at``, type upper-cased, details flattened.
+def first_copies(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``event_id``: the copy with the earliest ``received_at``, type upper-cased.
+
+    Only ``columns`` are read and shuffled besides the id and the arrival; by
+    default all, with the details flattened to ``facility`` and ``note``.
 
     Among copies received at the same instant a copy with an event time is
     preferred, then the smallest by the remaining fields, so the choice is
@@ -35,9 +38,12 @@ def first_copies(events: DataFrame) -> DataFrame:
     ``received_at``, a partial aggregation, so copies meet only after being
     reduced per input partition.
     """
-    has_details = "details" in events.columns
-    extra = [F.col("details.facility").alias("facility"), F.col("details.note").alias("note")] if has_details else []
-    flat = events.select("event_id", *EVENT_FIELDS, *extra)
+    if columns is None:
+        details = [F.col("details.facility").alias("facility"), F.col("details.note").alias("note")]
+        flat = events.select("event_id", *EVENT_FIELDS, *details)
+    else:
+        needed = {*columns, "event_type", "event_time", "received_at"}
+        flat = events.select("event_id", *[c for c in EVENT_FIELDS if c in needed])
     rest = [c for c in flat.columns if c not in ("event_id", "received_at")]
     first = flat.groupBy("event_id").agg(
         F.min(F.struct("received_at", F.col("event_time").isNull().alias("_untimed"), *rest)).alias("_c")
@@ -57,25 +63,45 @@ def shipment_latest_status(events: DataFrame) -> DataFrame:
     Events without a time are ignored.  The latest event is the one with
     the latest time, then the latest arrival, then the largest event id.
     """
-    e = first_copies(events).where(F.col("event_time").isNotNull())
+    e = first_copies(events, ["order_id"]).where(F.col("event_time").isNotNull())
     return latest_status(e)
 
 
 def latest_status(e: DataFrame) -> DataFrame:
     """Latest-status aggregation over distinct, upper-cased, timed events."""
-    per = e.groupBy("order_id").agg(
-        F.max(F.struct("event_time", "received_at", "event_id", "event_type")).alias("_last"),
-        F.count("*").alias("events"),
-        F.min(F.when(F.col("event_type") == "DELIVERED", F.col("event_time"))).alias("delivered_at"),
-        F.max(F.when(F.col("event_type") == "EXCEPTION", 1).otherwise(0)).alias("has_exception"),
+    return status_columns(merge_status(status_parts(e)))
+
+
+def status_parts(e: DataFrame) -> DataFrame:
+    """What each event says about its order's status, ready for :func:`merge_status`."""
+    return e.select(
+        "order_id",
+        F.struct("event_time", "received_at", "event_id", "event_type").alias("last"),
+        F.lit(1).cast("long").alias("events"),
+        F.when(F.col("event_type") == "DELIVERED", F.col("event_time")).alias("delivered_at"),
+        F.when(F.col("event_type") == "EXCEPTION", 1).otherwise(0).alias("has_exception"),
     )
-    return per.select(
+
+
+def merge_status(parts: DataFrame) -> DataFrame:
+    """One row per order from any number of partial ones, in whatever order they came."""
+    return parts.groupBy("order_id").agg(
+        F.max("last").alias("last"),
+        F.sum("events").alias("events"),
+        F.min("delivered_at").alias("delivered_at"),
+        F.max("has_exception").alias("has_exception"),
+    )
+
+
+def status_columns(merged: DataFrame) -> DataFrame:
+    """The status table as reports read it."""
+    return merged.select(
         "order_id",
-        F.col("_last.event_type").alias("last_event_type"),
-        F.col("_last.event_time").alias("last_event_time"),
+        F.col("last.event_type").alias("last_event_type"),
+        F.col("last.event_time").alias("last_event_time"),
         "events",
         "delivered_at",
-        F.col("has_exception").cast("int").alias("has_exception"),
+        "has_exception",
     )
 
 
@@ -86,7 +112,7 @@ def carrier_transit_times(events: DataFrame) -> DataFrame:
     order's carrier) and delivery its earliest DELIVERED event; only orders
     with both, delivered no earlier than picked up, count.
     """
-    e = first_copies(events).where(F.col("event_time").isNotNull())
+    e = first_copies(events, ["order_id", "carrier"]).where(F.col("event_time").isNotNull())
     t = F.col("event_type")
     per_order = e.groupBy("order_id").agg(
         F.min(F.when(t == "PICKED_UP", F.struct("event_time", "event_id", "carrier"))).alias("_pickup"),
@@ -117,7 +143,7 @@ def delivery_event_check(lines: DataFrame, events: DataFrame, deduplicate: bool
     d = prepare(lines, ["order_id", "order_date", "days_for_shipping_real"], deduplicate)
     ordered = d.groupBy("order_id").agg(F.min("order_date").alias("_ordered"))
     pickups = (
-        first_copies(events)
+        first_copies(events, ["order_id"])
         .where((F.col("event_type") == "PICKED_UP") & F.col("event_time").isNotNull())
         .groupBy("order_id")
         .agg(F.min("event_time").alias("_pickup"))
@@ -149,7 +175,7 @@ def carrier_event_gap_alerts(events: DataFrame, max_gap_hours: int = 72) -> Data
     order with a very long history is not sorted in one task; per-order
     values are partial aggregations.
     """
-    e = first_copies(events).where(F.col("event_time").isNotNull())
+    e = first_copies(events, ["order_id", "carrier"]).where(F.col("event_time").isNotNull())
     e = e.select("event_id", "order_id", "event_type", "event_time", "carrier")
     limit = max_gap_hours * 3_600_000_000
     seq = with_neighbor(
@@ -209,7 +235,7 @@ def order_tracking_funnel(lines: DataFrame, events: DataFrame, deduplicate: bool
     d = prepare(lines, ["order_id", "market", "order_date"], deduplicate)
     orders = d.groupBy("order_id").agg(F.max("market").alias("market"), F.min("order_date").alias("_first"))
     orders = orders.where(F.col("_first").isNotNull())
-    stages = first_copies(events).groupBy("order_id").agg(
+    stages = first_copies(events, ["order_id"]).groupBy("order_id").agg(
         *[F.max((F.col("event_type") == s).cast("int")).alias(f"_s{i}") for i, s in enumerate(TRACKING_STAGES)]
     )
     joined = orders.join(stages.withColumn("_tracked", F.lit(1)), "order_id", "left")

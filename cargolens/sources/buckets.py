@@ -1,0 +1,77 @@
+"""Tables that a stream keeps current by rewriting only the parts a micro-batch touches.
+
+Rows live in a fixed number of buckets by a hash of their key.  A micro-batch is
+combined with the current rows of its buckets, and the result becomes their newest
+version: ``<table>/version=<batch>-<id>/bucket=<n>``.  The current table is the
+newest version of every bucket.  Nothing is overwritten, so readers are never
+disturbed, and a version counts only once Spark has marked it complete.
+
+A batch replayed after a stop is skipped if its version is complete, so counts
+are never added twice.  A table therefore belongs to one checkpoint folder.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cargolens.sources.tables import complete_folders, subfolders
+
+BUCKETS = 64
+_VERSION = "version="
+_BUCKET = "bucket="
+
+
+def _bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(buckets))
+
+
+def _newest(spark: SparkSession, table_dir: str, buckets: int) -> dict[int, str]:
+    """The folder that holds the current rows of each bucket."""
+    found: dict[int, str] = {}
+    for version in complete_folders(spark, table_dir, _VERSION):
+        for name in subfolders(spark, version, _BUCKET):
+            found.setdefault(int(name.removeprefix(_BUCKET)), f"{version}/{name}")
+        if len(found) == buckets:
+            break
+    return found
+
+
+def _read(spark: SparkSession, folders: list[str], schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def merge_batch(
+    rows: DataFrame,
+    table_dir: str,
+    batch_id: int,
+    key: str,
+    combine: Callable[[DataFrame], DataFrame],
+    buckets: int = BUCKETS,
+) -> None:
+    """Merge a micro-batch into the table at ``table_dir``.
+
+    ``combine`` gets the current and the new rows of the touched buckets
+    together and returns what the table shall hold for them, with the same
+    columns.
+    """
+    spark = rows.sparkSession
+    last = next(complete_folders(spark, table_dir, _VERSION), None)
+    if last is not None and int(last.rpartition(_VERSION)[2].split("-")[0]) >= batch_id:
+        return
+    bucket = _bucket_of(key, buckets)
+    touched = [r[0] for r in rows.select(bucket).distinct().collect()]
+    newest = _newest(spark, table_dir, buckets)
+    current = _read(spark, [newest[b] for b in touched if b in newest], rows.schema)
+    merged = combine(current.unionByName(rows)).withColumn("bucket", bucket)
+    path = f"{table_dir.rstrip('/')}/{_VERSION}{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    merged.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(path)
+
+
+def read_merged(spark: SparkSession, table_dir: str, schema: T.StructType, buckets: int = BUCKETS) -> DataFrame:
+    """The current rows of a table kept by :func:`merge_batch`; none before its first batch."""
+    return _read(spark, list(_newest(spark, table_dir, buckets).values()), schema)

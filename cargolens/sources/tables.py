@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,23 +71,27 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def current_snapshot(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest complete snapshot of a table, or None if it has none."""
-    jpath, fs = _hadoop_fs(spark, table_dir)
+def subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of the folders in ``folder`` that start with ``prefix``; none if it does not exist."""
+    jpath, fs = _hadoop_fs(spark, folder)
     if not fs.exists(jpath):
-        return None
-    names = sorted(
-        (s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()),
-        reverse=True,
-    )
-    for name in names:
-        if not name.startswith(SNAPSHOT_PREFIX):
-            continue
-        candidate = f"{table_dir.rstrip('/')}/{name}"
-        marker, _ = _hadoop_fs(spark, f"{candidate}/_SUCCESS")
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    return [name for name in names if name.startswith(prefix)]
+
+
+def complete_folders(spark: SparkSession, table_dir: str, prefix: str) -> Iterator[str]:
+    """Paths of the folders with ``prefix`` that Spark has finished writing, the last by name first."""
+    for name in sorted(subfolders(spark, table_dir, prefix), reverse=True):
+        path = f"{table_dir.rstrip('/')}/{name}"
+        marker, fs = _hadoop_fs(spark, f"{path}/_SUCCESS")
         if fs.exists(marker):
-            return candidate
-    return None
+            yield path
+
+
+def current_snapshot(spark: SparkSession, table_dir: str) -> str | None:
+    """Path of the newest complete snapshot of a table, or None if it has none."""
+    return next(complete_folders(spark, table_dir, SNAPSHOT_PREFIX), None)
 
 
 def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:

@@ -5,16 +5,15 @@ redelivered event feed into a table with one row per ``event_id`` (the copy
 received first), exactly once across restarts.  The other jobs read that
 landed table as a stream of its committed files:
 
-* :func:`stream_latest_status` keeps per-order status in a streaming
-  aggregation (update mode) and appends each micro-batch's changed orders
-  to an update log; the current table is the newest update per order.
+* :func:`stream_latest_status` merges each micro-batch into the status table,
+  rewriting only the buckets of the orders it names.
 * :func:`stream_hourly_exceptions` counts exceptions and returns per
   facility country and hour with a 24-hour watermark; a window is written
   once, when it is final, and late events are written aside.
 * :func:`stream_late_event_report` counts late events per carrier and day
   in complete mode (a calendar-bounded table).
-* :func:`stream_tracking_sessions` recomputes the sessions of orders that
-  received events in a micro-batch from their full landed history.
+* :func:`stream_tracking_sessions` merges each micro-batch into the sessions
+  known so far, in the same way.
 """
 
 from __future__ import annotations
@@ -24,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cargolens.functions.dates import as_instant, as_wall_clock
-from cargolens.plans.shipments import first_copies
+from cargolens.plans.shipments import first_copies, merge_status, status_columns, status_parts
+from cargolens.sources.buckets import merge_batch, read_merged
 from cargolens.sources.readers import SHIPMENT_EVENTS, stream_table, table_path
 from cargolens.sources.tables import new_run_dir, publish, read_current
 
@@ -60,13 +60,12 @@ def land_events(
     Event types are upper-cased and the ``details`` struct is flattened to
     ``facility`` and ``note``.  Each micro-batch keeps the earliest-received
     copy of each id (:func:`cargolens.plans.shipments.first_copies`, a
-    partial aggregation), drops ids already in the landed table
-    (anti-join on the ``event_id`` column only), and appends the rest.  A
-    micro-batch replayed after a failure finds its ids already landed, so no
-    event is written twice; redelivered copies arriving later find their id
-    landed too.  The anti-join reads one column of the landed table; on a
-    very long-lived table, partition it by a hash bucket of ``event_id`` so
-    the join reads only the buckets a batch touches.
+    partial aggregation), drops ids already in the landed table, and appends
+    the rest.  A micro-batch replayed after a failure finds its ids already
+    landed, so no event is written twice; redelivered copies arriving later
+    find their id landed too.  The landed table is first cut to the batch's own
+    ids, reading one column; Spark broadcasts these ids while the batch is
+    small, so the landed history is scanned but not shuffled.
     """
     raw = stream_table(spark, source, SHIPMENT_EVENTS, max_files_per_trigger)
 
@@ -74,7 +73,8 @@ def land_events(
         firsts = first_copies(batch).select(*LANDED_SCHEMA.fieldNames())
         if _has_files(spark, events_dir):
             landed = spark.read.schema(LANDED_SCHEMA).parquet(events_dir).select("event_id")
-            firsts = firsts.join(landed, "event_id", "left_anti")
+            again = landed.join(batch.select("event_id"), "event_id", "left_semi")
+            firsts = firsts.join(again, "event_id", "left_anti")
         firsts.write.mode("append").parquet(events_dir)
 
     writer = raw.writeStream.foreachBatch(land).option("checkpointLocation", f"{checkpoint_dir}/land")
@@ -101,57 +101,26 @@ def stream_latest_status(
 ) -> None:
     """Keep the latest status of every order up to date from the landed events.
 
-    A streaming aggregation per order (latest event by time, then arrival,
-    then id; distinct events; first delivery; any exception) runs in update
-    mode; each micro-batch appends the orders it changed, tagged with the
-    batch id, to ``status_dir/updates``.  :func:`current_status` reads the
-    newest update of each order.  The aggregates do not depend on arrival
-    order, so out-of-order events give the same final status.
+    Each micro-batch is merged into the status table at ``status_dir``: latest
+    event by time, then arrival, then id; number of events; first delivery;
+    any exception.  None of these depends on arrival order, so out-of-order
+    events give the same final status.  :func:`current_status` reads the table.
     """
     events = _landed_stream(spark, events_dir).where(F.col("event_time").isNotNull())
-    per = events.groupBy("order_id").agg(
-        F.max(F.struct("event_time", "received_at", "event_id", "event_type")).alias("_last"),
-        F.count("*").alias("events"),
-        F.min(F.when(F.col("event_type") == "DELIVERED", F.col("event_time"))).alias("delivered_at"),
-        F.max(F.when(F.col("event_type") == "EXCEPTION", 1).otherwise(0)).alias("has_exception"),
-    )
-    status = per.select(
-        "order_id",
-        F.col("_last.event_type").alias("last_event_type"),
-        F.col("_last.event_time").alias("last_event_time"),
-        "events",
-        "delivered_at",
-        F.col("has_exception").cast("int").alias("has_exception"),
-    )
 
-    def append_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-            f"{status_dir}/updates"
-        )
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(merge_status(status_parts(batch)), status_dir, batch_id, "order_id", merge_status)
 
-    writer = status.writeStream.outputMode("update").foreachBatch(append_updates)
-    writer = writer.option("checkpointLocation", f"{checkpoint_dir}/status")
+    writer = events.writeStream.foreachBatch(merge).option("checkpointLocation", f"{checkpoint_dir}/status")
     q = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         q.awaitTermination()
 
 
 def current_status(spark: SparkSession, status_dir: str) -> DataFrame:
-    """The current status table: the newest update of each order."""
-    updates = spark.read.parquet(f"{status_dir}/updates")
-    newest = updates.groupBy("order_id").agg(
-        F.max(
-            F.struct("batch_id", "last_event_type", "last_event_time", "events", "delivered_at", "has_exception")
-        ).alias("_u")
-    )
-    return newest.select(
-        "order_id",
-        F.col("_u.last_event_type").alias("last_event_type"),
-        F.col("_u.last_event_time").alias("last_event_time"),
-        F.col("_u.events").alias("events"),
-        F.col("_u.delivered_at").alias("delivered_at"),
-        F.col("_u.has_exception").alias("has_exception"),
-    )
+    """The current status table, one row per order."""
+    schema = merge_status(status_parts(spark.createDataFrame([], LANDED_SCHEMA))).schema
+    return status_columns(read_merged(spark, status_dir, schema))
 
 
 def _is_late() -> Column:
@@ -265,96 +234,117 @@ def stream_late_event_report(
         q.awaitTermination()
 
 
-def tracking_sessions(events: DataFrame, gap_hours: int = SESSION_GAP_HOURS) -> DataFrame:
-    """Split each order's timed events into sessions separated by quiet gaps of more than ``gap_hours``.
+def _single_event_sessions(events: DataFrame) -> DataFrame:
+    return events.where(F.col("event_time").isNotNull()).select(
+        "order_id",
+        F.col("event_time").alias("session_start"),
+        F.col("event_time").alias("session_end"),
+        F.lit(1).cast("long").alias("events"),
+        F.struct("event_time", "event_id", "event_type").alias("last"),
+    )
 
-    One row per (order, session start): last event time, event count, and
-    the type of the latest event (ties to the largest event id).  The
-    window per order sees one order's events, a small bounded set.
+
+def merge_sessions(sessions: DataFrame, gap_hours: int = SESSION_GAP_HOURS) -> DataFrame:
+    """Join sessions of one order that no quiet gap of more than ``gap_hours`` separates.
+
+    New events only ever bring sessions closer, so sessions can be merged again
+    with later ones.  The window per order sees one order's sessions, a small
+    bounded set.
     """
-    e = events.where(F.col("event_time").isNotNull())
-    w = Window.partitionBy("order_id").orderBy("event_time", "event_id")
-    gap = F.timestamp_diff("MICROSECOND", F.lag("event_time").over(w), F.col("event_time"))
-    starts = e.withColumn("_new", F.when(gap.isNull() | (gap > gap_hours * 3_600_000_000), 1).otherwise(0))
+    w = Window.partitionBy("order_id").orderBy("session_start", "session_end")
+    quiet_since = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.timestamp_diff("MICROSECOND", quiet_since, F.col("session_start"))
+    starts = sessions.withColumn("_new", F.when(gap.isNull() | (gap > gap_hours * 3_600_000_000), 1).otherwise(0))
     numbered = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    per = numbered.groupBy("order_id", "_session").agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count("*").alias("events"),
-        F.max(F.struct("event_time", "event_id", "event_type")).alias("_last"),
+    return (
+        numbered.groupBy("order_id", "_session")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("events").alias("events"),
+            F.max("last").alias("last"),
+        )
+        .drop("_session")
     )
-    return per.select(
-        "order_id", "session_start", "session_end", "events", F.col("_last.event_type").alias("last_event_type")
+
+
+def _session_columns(sessions: DataFrame) -> DataFrame:
+    return sessions.select(
+        "order_id", "session_start", "session_end", "events", F.col("last.event_type").alias("last_event_type")
     )
 
 
+def tracking_sessions(events: DataFrame, gap_hours: int = SESSION_GAP_HOURS) -> DataFrame:
+    """Split each order's timed events into sessions separated by quiet gaps of more than ``gap_hours``.
+
+    One row per (order, session start): last event time, event count, and
+    the type of the latest event (ties to the largest event id).
+    """
+    return _session_columns(merge_sessions(_single_event_sessions(events), gap_hours))
+
+
 def stream_tracking_sessions(
     spark: SparkSession, events_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> None:
     """Keep each order's tracking sessions current as events arrive.
 
-    Each micro-batch takes the orders it touched, recomputes their sessions
-    from their whole landed history (a semi-join on those orders), and
-    appends the result tagged with the batch id to ``out_dir/updates``;
-    :func:`current_sessions` keeps, per order, the newest recomputation.
+    Each micro-batch is merged with the sessions that ``out_dir`` holds for its
+    orders; :func:`current_sessions` reads them.
     """
     stream = _landed_stream(spark, events_dir)
 
-    def recompute(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("order_id").distinct()
-        history = spark.read.schema(LANDED_SCHEMA).parquet(events_dir).join(touched, "order_id", "left_semi")
-        tracking_sessions(history).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-            f"{out_dir}/updates"
-        )
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(merge_sessions(_single_event_sessions(batch)), out_dir, batch_id, "order_id", merge_sessions)
 
-    writer = stream.writeStream.foreachBatch(recompute).option("checkpointLocation", f"{checkpoint_dir}/sessions")
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{checkpoint_dir}/sessions")
     q = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         q.awaitTermination()
 
 
 def current_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Sessions of each order from its newest recomputation."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    newest = updates.withColumn("_newest", F.max("batch_id").over(Window.partitionBy("order_id")))
-    return newest.where(F.col("batch_id") == F.col("_newest")).select(
-        "order_id", "session_start", "session_end", "events", "last_event_type"
-    ).distinct()
+    """The sessions of every order so far."""
+    schema = merge_sessions(_single_event_sessions(spark.createDataFrame([], LANDED_SCHEMA))).schema
+    return _session_columns(read_merged(spark, out_dir, schema))
 
 
-# Jobs of (spark, source folder), run to the end of the present input.
+# Jobs of (spark, source folder), run to the end of the present input.  With an
+# output folder of an earlier run they resume there and read only what is new; jobs
+# that are given the same folder share its landed events.
 
-def _land(spark: SparkSession, source_dir: str, job: str) -> str:
-    run = new_run_dir(spark, job)
-    land_events(spark, table_path(source_dir, SHIPMENT_EVENTS), f"{run}/events", f"{run}/checkpoints")
-    return run
+def _land(spark: SparkSession, source_dir: str, job: str, out_dir: str | None) -> str:
+    out = out_dir or new_run_dir(spark, job)
+    land_events(spark, table_path(source_dir, SHIPMENT_EVENTS), f"{out}/events", f"{out}/checkpoints")
+    return out
 
 
-def stream_shipment_events_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = _land(spark, source_dir, "stream_shipment_events_ingest")
-    return spark.read.schema(LANDED_SCHEMA).parquet(f"{run}/events")
+def stream_shipment_events_ingest_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = _land(spark, source_dir, "stream_shipment_events_ingest", out_dir)
+    return spark.read.schema(LANDED_SCHEMA).parquet(f"{out}/events")
 
 
-def stream_latest_shipment_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = _land(spark, source_dir, "stream_latest_shipment_status")
-    stream_latest_status(spark, f"{run}/events", f"{run}/status", f"{run}/checkpoints")
-    return current_status(spark, f"{run}/status")
+def stream_latest_shipment_status_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = _land(spark, source_dir, "stream_latest_shipment_status", out_dir)
+    stream_latest_status(spark, f"{out}/events", f"{out}/status", f"{out}/checkpoints")
+    return current_status(spark, f"{out}/status")
 
 
-def stream_hourly_exceptions_by_country_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = _land(spark, source_dir, "stream_hourly_exceptions_by_country")
-    stream_hourly_exceptions(spark, f"{run}/events", f"{run}/hourly", f"{run}/late_events", f"{run}/checkpoints")
-    landed = spark.read.schema(LANDED_SCHEMA).parquet(f"{run}/events")
-    return with_open_windows(spark.read.parquet(f"{run}/hourly"), landed)
+def stream_hourly_exceptions_by_country_job(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    out = _land(spark, source_dir, "stream_hourly_exceptions_by_country", out_dir)
+    stream_hourly_exceptions(spark, f"{out}/events", f"{out}/hourly", f"{out}/late_events", f"{out}/checkpoints")
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(f"{out}/events")
+    return with_open_windows(spark.read.parquet(f"{out}/hourly"), landed)
 
 
-def stream_late_event_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = _land(spark, source_dir, "stream_late_event_report")
-    stream_late_event_report(spark, f"{run}/events", f"{run}/late_report", f"{run}/checkpoints")
-    return read_current(spark, f"{run}/late_report")
+def stream_late_event_report_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = _land(spark, source_dir, "stream_late_event_report", out_dir)
+    stream_late_event_report(spark, f"{out}/events", f"{out}/late_report", f"{out}/checkpoints")
+    return read_current(spark, f"{out}/late_report")
 
 
-def stream_tracking_sessions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = _land(spark, source_dir, "stream_tracking_sessions")
-    stream_tracking_sessions(spark, f"{run}/events", f"{run}/sessions", f"{run}/checkpoints")
-    return current_sessions(spark, f"{run}/sessions")
+def stream_tracking_sessions_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = _land(spark, source_dir, "stream_tracking_sessions", out_dir)
+    stream_tracking_sessions(spark, f"{out}/events", f"{out}/sessions", f"{out}/checkpoints")
+    return current_sessions(spark, f"{out}/sessions")

@@ -17,8 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cargolens.plans.curation import curate_order_lines, merge_line_changes, reject_reason
-from cargolens.sources.readers import LINE_CHANGES, ORDER_LINES, read_line_changes, read_order_lines, stream_table, table_path
+from cargolens.plans.curation import (
+    apply_latest,
+    change_parts,
+    curate_order_lines,
+    latest_changes,
+    reject_reason,
+    unmatched_changes,
+)
+from cargolens.sources.buckets import merge_batch, read_merged
+from cargolens.sources.readers import LINE_CHANGES, ORDER_LINES, read_order_lines, stream_table, table_path
 from cargolens.sources.schema import LINE_CHANGE_SCHEMA, ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA
 from cargolens.sources.tables import new_run_dir, publish, read_current
 
@@ -75,23 +83,19 @@ def stream_line_changes_apply(
 ) -> None:
     """Apply the correction feed to the curated lines as change files arrive.
 
-    Each micro-batch appends its change rows to the change log
-    (``out_dir/change_log``) and publishes a new snapshot of the merged
-    lines (``out_dir/merged_order_lines``) and of the unmatched-change
-    report (``out_dir/unmatched_line_changes``).  The merge is an
-    order-insensitive aggregation over distinct change rows, so a replayed
-    micro-batch or late-arriving, earlier-dated changes give exactly the
-    batch merge.
+    Each micro-batch updates, for the lines it names, one row with their latest
+    changes (``out_dir/latest_changes``), and the changes that match no line
+    (``out_dir/unmatched_line_changes``); :func:`changed_lines` applies them to the
+    curated lines.  Latest changes are maxima by change time, so replayed and
+    late-arriving, earlier-dated changes give exactly the batch merge.
     """
     changes = stream_table(spark, changes_source, LINE_CHANGES, max_files_per_trigger)
-    log_dir = f"{out_dir}/change_log"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(log_dir)
-        log = spark.read.schema(LINE_CHANGE_SCHEMA).parquet(log_dir)
-        merged, unmatched = merge_line_changes(curated, log)
-        publish(merged, f"{out_dir}/merged_order_lines")
-        publish(unmatched, f"{out_dir}/unmatched_line_changes")
+        latest = latest_changes(change_parts(batch))
+        merge_batch(latest, f"{out_dir}/latest_changes", batch_id, "order_item_id", latest_changes)
+        unmatched = unmatched_changes(curated, batch)
+        merge_batch(unmatched, f"{out_dir}/unmatched_line_changes", batch_id, "change_id", DataFrame.distinct)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", f"{checkpoint_dir}/changes")
     q = _trigger(writer, available_now).start()
@@ -99,6 +103,13 @@ def stream_line_changes_apply(
         q.awaitTermination()
 
 
+def changed_lines(curated: DataFrame, out_dir: str) -> DataFrame:
+    """The curated lines with all changes that :func:`stream_line_changes_apply` has read so far."""
+    spark = curated.sparkSession
+    schema = latest_changes(change_parts(spark.createDataFrame([], LINE_CHANGE_SCHEMA))).schema
+    return apply_latest(curated, read_merged(spark, f"{out_dir}/latest_changes", schema))
+
+
 _DAILY_SCHEMA = T.StructType(
     [
         T.StructField("day", T.DateType()),
@@ -156,28 +167,28 @@ def daily_late_rate(lines: DataFrame) -> DataFrame:
     )
 
 
-# Jobs of (spark, source folder), run to the end of the present input.
+# Jobs of (spark, source folder), run to the end of the present input.  With an
+# output folder of an earlier run they resume there and read only what is new.
 
-def incremental_line_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "incremental_line_load")
+def incremental_line_load_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_run_dir(spark, "incremental_line_load")
     incremental_line_load(
-        spark, table_path(source_dir, ORDER_LINES), f"{run}/curated", f"{run}/quarantine", f"{run}/checkpoints"
+        spark, table_path(source_dir, ORDER_LINES), f"{out}/curated", f"{out}/quarantine", f"{out}/checkpoints"
     )
-    return spark.read.schema(ORDER_LINE_SCHEMA).parquet(f"{run}/curated")
+    return spark.read.schema(ORDER_LINE_SCHEMA).parquet(f"{out}/curated")
 
 
-def stream_line_changes_apply_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_line_changes_apply")
+def stream_line_changes_apply_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_run_dir(spark, "stream_line_changes_apply")
     curated, _ = curate_order_lines(read_order_lines(spark, source_dir))
-    publish(curated, f"{run}/curated_order_lines")
-    curated = read_current(spark, f"{run}/curated_order_lines", ORDER_LINE_SCHEMA)
-    stream_line_changes_apply(spark, curated, table_path(source_dir, LINE_CHANGES), run, f"{run}/checkpoints")
-    if read_line_changes(spark, source_dir).limit(1).count() == 0:
-        return curated
-    return read_current(spark, f"{run}/merged_order_lines", ORDER_LINE_SCHEMA)
-
-
-def stream_daily_late_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_daily_late_rate")
-    stream_daily_late_rate(spark, table_path(source_dir, ORDER_LINES), f"{run}/daily", f"{run}/checkpoints")
-    return read_current(spark, f"{run}/daily", _DAILY_SCHEMA)
+    publish(curated, f"{out}/curated_order_lines")
+    curated = read_current(spark, f"{out}/curated_order_lines", ORDER_LINE_SCHEMA)
+    stream_line_changes_apply(spark, curated, table_path(source_dir, LINE_CHANGES), out, f"{out}/checkpoints")
+    publish(changed_lines(curated, out), f"{out}/merged_order_lines")
+    return read_current(spark, f"{out}/merged_order_lines", ORDER_LINE_SCHEMA)
+
+
+def stream_daily_late_rate_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_run_dir(spark, "stream_daily_late_rate")
+    stream_daily_late_rate(spark, table_path(source_dir, ORDER_LINES), f"{out}/daily", f"{out}/checkpoints")
+    return read_current(spark, f"{out}/daily", _DAILY_SCHEMA)

@@ -1,27 +1,21 @@
-"""The report refresh writes every table, each equal to its analysis run on the curated lines."""
+"""The report refresh writes every table, each equal to its analysis run on the export."""
 
 from __future__ import annotations
 
-import tempfile
-
-from cargolens.plans import curation, refresh
+from cargolens import jobs
+from cargolens.plans import refresh
 from cargolens.sources.readers import read_order_lines
 from cargolens.sources.tables import read_current
 
-
-def _rows(df):
-    return sorted((tuple(str(v) for v in r) for r in df.collect()))
+from helpers import same_rows
 
 
-def test_refresh_writes_every_report_table(spark, odd):
-    out_dir = tempfile.mkdtemp(prefix="cargolens-refresh-")
+def test_refresh_writes_every_report_table(spark, odd, scratch_dir):
     raw = read_order_lines(spark, odd)
-    summary = {r.table_name: r for r in refresh.refresh_dashboard(spark, raw, out_dir, parallel_jobs=3).collect()}
-    assert set(summary) == set(refresh.REPORT_TABLES)
-    curated, _ = curation.curate_order_lines(raw)
-    for name in ["risk_score", "late_rate_by_country", "buyer_types", "cohort_retention", "purchase_gap_stats"]:
-        written = read_current(spark, f"{out_dir}/{name}")
-        direct = refresh.REPORT_TABLES[name](curated)
-        assert written.columns == direct.columns
-        assert _rows(written) == _rows(direct)
-        assert summary[name].rows == written.count()
+    summary = {r.table_name: r for r in refresh.refresh_dashboard(spark, raw, scratch_dir, parallel_jobs=4).collect()}
+    assert set(summary) == {*refresh.REPORT_TABLES, *refresh.ROW_TABLES}
+    for name, table in summary.items():
+        written = read_current(spark, f"{scratch_dir}/{name}")
+        assert table.rows == written.count()
+        if name != "preview_rows":
+            same_rows(written, getattr(jobs, name)(spark, odd))
