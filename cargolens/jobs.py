@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.plans import (
     approx,
+    assortment,
     cohorts,
     curation,
     customers,
@@ -123,8 +124,20 @@ def cohort_lifetime_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.cohort_lifetime_profit(read_order_lines(spark, source_dir))
 
 
+def customer_lifetime_value_by_cohort_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.customer_lifetime_value(read_order_lines(spark, source_dir))
+
+
 # Profit, sales and products
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assortment.products_bought_together(read_order_lines(spark, source_dir))
+
+
+def product_stock_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assortment.product_stock_classes(read_order_lines(spark, source_dir))
+
+
 def high_sales_losses(spark: SparkSession, source_dir: str) -> DataFrame:
     return profit.high_sales_losses(read_order_lines(spark, source_dir))
 
@@ -332,6 +345,11 @@ def lines_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return curation.lines_as_of(curated, read_line_changes(spark, source_dir), curation.AS_OF_DEFAULT)
 
 
+def restated_monthly_figures(spark: SparkSession, source_dir: str) -> DataFrame:
+    curated, _ = curation.curate_order_lines(read_order_lines(spark, source_dir))
+    return curation.restated_monthly_figures(curated, read_line_changes(spark, source_dir))
+
+
 # Approximate and sampled
 
 def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cargolens.functions.dates import month_gap, month_start
 from cargolens.functions.rounding import hundredths, money_double, percent_label, r2_ratio
 from cargolens.plans._common import is_late, prepare
+from cargolens.plans._sql import LINES_CTE
 
 
 def _customer_month_facts(lines: DataFrame, deduplicate: bool, since: dt.date | None = None) -> DataFrame:
@@ -149,3 +150,68 @@ def cohort_lifetime_profit(lines: DataFrame, deduplicate: bool = True) -> DataFr
         money_double("_cum").alias("cum_profit"),
         (money_double("_cum") / F.col("cohort_size")).alias("cum_profit_per_customer"),
     )
+
+
+def customer_lifetime_value(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Cumulative profit per customer, by first-order month and segment, for every month since.
+
+    A customer belongs to the segment of their latest line.  Each curve runs to the
+    last month of the whole feed, with zero profit in months without lines.
+    Customers are reduced to one row per month before they are compared, and
+    curves are filled from one row per cohort and segment.
+    """
+    d = prepare(
+        lines, ["customer_id", "customer_segment", "order_id", "order_date", "order_profit_per_order"], deduplicate
+    ).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    months = d.groupBy("customer_id", month_start("order_date").alias("mon")).agg(
+        F.sum("order_profit_per_order").alias("profit"),
+        F.max(F.struct("order_date", "order_id", "order_item_id", "customer_segment")).alias("latest"),
+    )
+    customer, curve = Window.partitionBy("customer_id"), ["cohort_month", "customer_segment"]
+    months = months.select(
+        "mon",
+        "profit",
+        F.min("mon").over(customer).alias("cohort_month"),
+        F.max("latest").over(customer)["customer_segment"].alias("customer_segment"),
+    )
+    per = months.groupBy(*curve, "mon").agg(F.count("*").alias("active"), F.sum("profit").alias("profit"))
+    groups = per.groupBy(*curve).agg(
+        F.max(F.when(F.col("mon") == F.col("cohort_month"), F.col("active"))).alias("cohort_size"),
+        F.max("mon").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct(month_gap("cohort_month", "mon"), "profit"))).alias("profits"),
+    )
+    until = month_gap("cohort_month", F.max("last").over(Window.partitionBy()))
+    filled = groups.withColumn("until", until).select(
+        *curve, "cohort_size", "profits", F.explode(F.sequence(F.lit(0), "until")).alias("cohort_index")
+    )
+    filled = filled.withColumn("profit", F.coalesce(F.try_element_at("profits", "cohort_index"), F.lit(0)))
+    running = Window.partitionBy(*curve).orderBy("cohort_index").rowsBetween(Window.unboundedPreceding, 0)
+    total = money_double(F.sum("profit").over(running))
+    return filled.select(
+        *curve,
+        "cohort_index",
+        "cohort_size",
+        money_double("profit").alias("month_profit"),
+        total.alias("cum_profit"),
+        (total / F.col("cohort_size")).alias("cum_profit_per_customer"),
+    )
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH {LINES_CTE},
+d AS (SELECT * FROM lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT customer_id, date_trunc('month', MIN(order_date))::DATE AS cohort,
+             (array_agg(customer_segment ORDER BY order_date DESC, order_id DESC, order_item_id DESC))[1] AS segment
+      FROM d GROUP BY 1),
+g AS (SELECT cohort, segment, COUNT(*) AS size FROM c GROUP BY 1, 2),
+i AS (SELECT g.*, UNNEST(range(datediff('month', cohort, (SELECT MAX(order_date) FROM d)) + 1)) AS i FROM g),
+m AS (SELECT i.cohort, i.segment, i.size, i.i,
+             COALESCE((SELECT SUM(order_profit_per_order) FROM d JOIN c USING (customer_id)
+                       WHERE c.cohort = i.cohort AND c.segment IS NOT DISTINCT FROM i.segment
+                         AND datediff('month', c.cohort, d.order_date) <= i.i), 0) AS upto
+      FROM i)
+SELECT cohort AS cohort_month, segment AS customer_segment, i::INTEGER AS cohort_index, size AS cohort_size,
+       (upto - COALESCE(LAG(upto) OVER (PARTITION BY cohort, segment ORDER BY i), 0))::DOUBLE AS month_profit,
+       upto::DOUBLE AS cum_profit, upto::DOUBLE / size AS cum_profit_per_customer
+FROM m
+"""

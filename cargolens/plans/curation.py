@@ -18,6 +18,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cargolens.functions.dates import month_start
+from cargolens.functions.rounding import money_double, r2_ratio
+from cargolens.plans._sql import r2 as sql_r2
 from cargolens.sources.schema import CHANGEABLE_COLUMNS, ORDER_LINE_COLUMNS
 
 # Validation rules in the order they are checked; a row gets the first reason that applies.
@@ -109,6 +112,45 @@ def lines_as_of(curated: DataFrame, changes: DataFrame, as_of: dt.datetime) -> D
     return merged
 
 
+def restated_monthly_figures(curated: DataFrame, changes: DataFrame) -> DataFrame:
+    """Monthly lines, late share, sales and profit as first exported and after all corrections.
+
+    Each line carries both states through one join with its latest changes, so
+    lines are neither merged into a second table nor compared with one.  A line is
+    changed if it was deleted or ends with another value than it had.
+    """
+    both = curated.join(latest_changes(change_parts(changes)), "order_item_id", "left")
+    kept = ~F.coalesce("_deleted", F.lit(False))
+    after = {c: F.coalesce(F.col(f"_new_{c}").getField(c), F.col(c)) for c in CHANGEABLE_COLUMNS}
+    differs = ~kept
+    for c, value in after.items():
+        differs = differs | ~value.eqNullSafe(F.col(c))
+    before = {c: F.col(c) for c in CHANGEABLE_COLUMNS}
+    figures = [F.count_if(differs).alias("changed_lines")]
+    for side, there, values in (("before", F.lit(True), before), ("after", kept, after)):
+        figures += [
+            F.count_if(there).alias(f"lines_{side}"),
+            F.count_if(there & (values["late_delivery_risk"] == 1)).alias(f"late_{side}"),
+            money_double(F.sum(F.when(there, values["sales"]))).alias(f"sales_{side}"),
+            money_double(F.sum(F.when(there, values["order_profit_per_order"]))).alias(f"profit_{side}"),
+        ]
+    monthly = both.groupBy(month_start("order_date").alias("order_month")).agg(*figures)
+    return monthly.select(
+        "order_month",
+        "lines_before",
+        "lines_after",
+        "changed_lines",
+        "late_before",
+        "late_after",
+        r2_ratio("late_before", "lines_before").alias("late_rate_before"),
+        r2_ratio("late_after", "lines_after").alias("late_rate_after"),
+        "sales_before",
+        "sales_after",
+        "profit_before",
+        "profit_after",
+    )
+
+
 _CURATED_SQL = "curated AS (SELECT DISTINCT * FROM order_lines WHERE order_id IS NOT NULL AND order_date IS NOT NULL " \
     "AND days_for_shipment_scheduled IS NOT NULL AND days_for_shipment_scheduled >= 0 " \
     "AND (days_for_shipping_real IS NULL OR days_for_shipping_real >= 0))"
@@ -139,3 +181,19 @@ UPSERT_LINE_CHANGES_SQL = _merge_sql("TRUE")
 AS_OF_DEFAULT = dt.datetime(2017, 1, 1)
 
 LINES_AS_OF_SQL = _merge_sql(f"changed_at <= TIMESTAMP '{AS_OF_DEFAULT:%Y-%m-%d %H:%M:%S}'")
+
+_SIDE_SQL = """SELECT date_trunc('month', order_date)::DATE AS m, COUNT(*) AS n,
+    COUNT(*) FILTER (WHERE late_delivery_risk = 1) AS late, SUM(sales)::DOUBLE AS s, SUM(order_profit_per_order)::DOUBLE AS p
+    FROM {} GROUP BY 1"""
+
+RESTATED_MONTHLY_FIGURES_SQL = f"""
+WITH first AS ({INGEST_ORDER_LINES_SQL}), final AS ({UPSERT_LINE_CHANGES_SQL}),
+b AS ({_SIDE_SQL.format("first")}), a AS ({_SIDE_SQL.format("final")}),
+same AS (SELECT date_trunc('month', order_date)::DATE AS m, COUNT(*) AS n
+         FROM (SELECT * FROM first INTERSECT SELECT * FROM final) GROUP BY 1)
+SELECT b.m AS order_month, b.n AS lines_before, COALESCE(a.n, 0) AS lines_after, b.n - COALESCE(same.n, 0) AS changed_lines,
+       b.late AS late_before, COALESCE(a.late, 0) AS late_after, {sql_r2("b.late", "b.n")} AS late_rate_before,
+       {sql_r2("a.late", "a.n")} AS late_rate_after, b.s AS sales_before, a.s AS sales_after,
+       b.p AS profit_before, a.p AS profit_after
+FROM b LEFT JOIN a USING (m) LEFT JOIN same USING (m)
+"""
