@@ -28,6 +28,7 @@ from cargolens.plans import (
     refresh,
     repeat,
     shipments,
+    star,
 )
 from cargolens.sources.readers import (
     read_country_regions,
@@ -398,7 +399,22 @@ def buyer_type_steady_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return learning.buyer_type_steady_state(spark, read_order_lines(spark, source_dir))
 
 
-# Report refresh
+# Report tables
+
+def report_star_schema(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fact table and its dimensions, check every key, and return the fact table.
+
+    A run with the ``out_dir`` of an earlier one replaces its tables.
+    """
+    out = out_dir or new_run_dir(spark, "report_star_schema")
+    lines = read_order_lines(spark, source_dir)
+    tables = {"fact_lines": star.line_facts(lines), **star.dimensions(lines, read_product_catalog(spark, source_dir))}
+    for name, table in tables.items():
+        publish(table, f"{out}/{name}")
+    stored = {name: read_current(spark, f"{out}/{name}", table.schema) for name, table in tables.items()}
+    star.check_keys(stored["fact_lines"], stored)
+    return stored["fact_lines"]
+
 
 def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rerun the whole report suite and write every table; returns one row per written table."""

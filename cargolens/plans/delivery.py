@@ -1,9 +1,9 @@
 """Delivery-risk analyses: late shares, shipping delays and risk scores.
 
 Each function takes the order-line export (copies of a line are removed
-first unless ``deduplicate=False``) and returns a lazy DataFrame.  All are
-one-pass aggregations: Spark reads only the named columns, aggregates each
-input partition partially, and shuffles one small row per group and
+first unless ``deduplicate=False``) and returns a lazy DataFrame.  Spark reads
+only the named columns.  Removing copies shuffles these once by line; the
+aggregation after it is partial, so it shuffles one small row per group and
 partition.  Group keys are compared exactly as stored; NULL is a group of
 its own.
 """

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from cargolens import jobs
-from cargolens.plans import assortment, cohorts, curation, customers, delivery, markets, profit, quality, shipments
+from cargolens.plans import assortment, cohorts, curation, customers, delivery, markets, profit, quality, shipments, star
 
 from helpers import assert_same
 
@@ -58,6 +58,7 @@ CASES = [
     (jobs.ingest_order_lines, curation.INGEST_ORDER_LINES_SQL),
     (jobs.upsert_line_changes, curation.UPSERT_LINE_CHANGES_SQL),
     (jobs.lines_as_of, curation.LINES_AS_OF_SQL),
+    (jobs.report_star_schema, star.LINE_FACTS_SQL),
     (jobs.restated_monthly_figures, curation.RESTATED_MONTHLY_FIGURES_SQL),
     (jobs.customer_lifetime_value_by_cohort_segment, cohorts.CUSTOMER_LIFETIME_VALUE_SQL),
     (jobs.products_bought_together, assortment.PRODUCTS_BOUGHT_TOGETHER_SQL),

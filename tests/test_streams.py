@@ -110,7 +110,7 @@ def test_a_replayed_batch_is_merged_once(spark, scratch_dir):
     assert sorted(map(tuple, read_merged(spark, scratch_dir, first.schema).collect())) == [(1, 11), (2, 5), (3, 7)]
 
 
-@pytest.mark.parametrize("job", [jobs.ingest_order_lines, jobs.upsert_line_changes])
+@pytest.mark.parametrize("job", [jobs.ingest_order_lines, jobs.upsert_line_changes, jobs.report_star_schema])
 def test_a_rerun_replaces_the_table(spark, odd, scratch_dir, job):
     rows = job(spark, odd, scratch_dir).count()
     assert job(spark, odd, scratch_dir).count() == rows
