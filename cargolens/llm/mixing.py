@@ -3,8 +3,10 @@
 The corpus is reduced to cells (one per combination of categories) with their
 token counts.  Iterative proportional fitting then rakes the cell weights: each
 sweep scales them to meet the targets of one margin after the other, until all
-margins agree.  A document's inclusion probability is its cell's final weight over
-its token count, scaled so that the most wanted cell is kept whole; documents are
+margins agree.  A weight is the cell's share of the tokens to draw, so it never
+exceeds what the cell holds: a rare source is kept whole and the others make up for
+it, instead of all others being cut down to its size.  A document's inclusion
+probability is the tokens wanted from its cell over those it holds; documents are
 drawn by a hash of id and text, so a re-run draws the same ones.
 
 Only the cell table is shuffled and swept; it has one row per combination of
@@ -12,7 +14,7 @@ categories, however many documents there are.
 
 Defined results: NULL is a category of its own.  Repeated rows share their draw.
 Texts without tokens count as one token.  When a target cannot be met exactly
-because combinations are missing, the sweeps end once they stop gaining, and
+because combinations are missing or rare, the sweeps end once they stop gaining, and
 ``deviation`` tells how far the worst margin is from its target.
 """
 
@@ -27,6 +29,8 @@ from cargolens.llm.text import store
 
 # How strongly each margin is evened out: target share = observed share to this power, rescaled.
 EVENNESS = {"source": 0.7, "lang": 0.8, "topic": 0.9}
+# Share of all tokens to draw.
+DRAWN = 0.6
 TOLERANCE = 1e-4
 SEED = 17
 
@@ -61,12 +65,17 @@ def tempered(cells: DataFrame, evenness: Mapping[str, float] = EVENNESS) -> dict
     return targets
 
 
-def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = TOLERANCE) -> DataFrame:
+def rake(
+    cells: DataFrame, targets: Mapping[str, DataFrame], drawn: float | None = None, tolerance: float = TOLERANCE
+) -> DataFrame:
     """``cells`` (categories, ``tokens``) with the ``weight`` that meets the targets, and ``deviation``.
 
-    A category without a target gets weight zero.
+    When ``drawn``, a share of all tokens, is to be drawn, no weight exceeds ``most``,
+    what the cell can give.  A category without a target gets weight zero.
     """
-    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
+    wanted = cells.agg((F.sum("tokens") * F.lit(drawn)).alias("wanted"))
+    most = F.coalesce(F.col("tokens") / F.col("wanted"), F.lit(float("inf")))
+    cells = cells.join(F.broadcast(wanted)).select(*cells.columns, most.alias("most"), F.col("tokens").cast("double").alias("weight"))
     before = None
     while True:
         deviation = F.lit(0.0)
@@ -77,7 +86,7 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
             )
             cells = (
                 cells.join(scale, cells[margin].eqNullSafe(scale["value"]), "left")
-                .withColumn("weight", F.coalesce(F.col("weight") * F.col("scale"), F.lit(0.0)))
+                .withColumn("weight", F.least("most", F.coalesce(F.col("weight") * F.col("scale"), F.lit(0.0))))
                 .withColumn(f"off_{margin}", F.abs(F.coalesce("scale", F.lit(1.0)) - 1))
                 .drop("value", "scale")
             )
@@ -90,7 +99,9 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
         before = worst
 
 
-def mix(docs: DataFrame, evenness: Mapping[str, float] = EVENNESS, seed: int = SEED) -> DataFrame:
+def mix(
+    docs: DataFrame, evenness: Mapping[str, float] = EVENNESS, drawn: float = DRAWN, seed: int = SEED
+) -> DataFrame:
     """The draw for every row of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``).
 
     Returns the struct ``row`` of the original columns, the categories, ``tokens``,
@@ -102,22 +113,22 @@ def mix(docs: DataFrame, evenness: Mapping[str, float] = EVENNESS, seed: int = S
     )
     margins = list(evenness)
     cells = store(known.groupBy(*margins).agg(F.sum("tokens").alias("tokens")), "mix-cells")
-    raked = rake(cells, tempered(cells, evenness))
-    ratio = F.col("weight") / F.col("tokens")
-    most = raked.agg(F.max(ratio).alias("most"))
+    raked = rake(cells, tempered(cells, evenness), drawn)
     chances = store(
-        raked.join(F.broadcast(most)).select(
-            *[F.col(m).alias(f"cell_{m}") for m in margins], (ratio / F.col("most")).alias("probability"), "deviation"
+        raked.select(
+            *[F.col(m).alias(f"cell_{m}") for m in margins], (F.col("weight") / F.col("most")).alias("probability"), "deviation"
         ),
         "mix-chances",
     )
     same = [known[m].eqNullSafe(chances[f"cell_{m}"]) for m in margins]
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), 11) / F.lit(float(2**53))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), 11) / F.lit(float(2**53))
     return known.join(chances, same).select(
-        "row", *margins, "tokens", "probability", (drawn < F.col("probability")).alias("sampled"), "deviation"
+        "row", *margins, "tokens", "probability", (draw < F.col("probability")).alias("sampled"), "deviation"
     )
 
 
-def sample_mix(docs: DataFrame, evenness: Mapping[str, float] = EVENNESS, seed: int = SEED) -> DataFrame:
+def sample_mix(
+    docs: DataFrame, evenness: Mapping[str, float] = EVENNESS, drawn: float = DRAWN, seed: int = SEED
+) -> DataFrame:
     """The drawn rows of ``docs``, with all their columns."""
-    return mix(docs, evenness, seed).where("sampled").select("row.*")
+    return mix(docs, evenness, drawn, seed).where("sampled").select("row.*")

@@ -41,6 +41,20 @@ def test_sampled_tokens_follow_the_targets(spark):
         assert after[source] / sum(after.values()) == pytest.approx(root / sum(roots.values()), rel=0.06)
 
 
+def test_a_rare_source_does_not_shrink_the_others(spark):
+    docs = spark.range(20_000).select(
+        F.col("id").alias("doc_id"),
+        F.concat(F.lit("text number "), F.col("id")).alias("text"),
+        F.when(F.col("id") < 3, "rare").when(F.col("id") % 3 == 0, "hot").otherwise("other").alias("source"),
+        F.lit("en").alias("lang"),
+    )
+    mixed = mixing.mix(docs, {"source": 0.5}, drawn=0.6)
+    chance = {r[0]: r[1] for r in mixed.groupBy("source").agg(F.max("probability")).collect()}
+    assert chance["rare"] == pytest.approx(1) and chance["hot"] > chance["other"] > 0.5
+    drawn = mixed.agg(F.sum(F.col("tokens") * F.col("probability")) / F.sum("tokens")).first()[0]
+    assert drawn == pytest.approx(0.6, rel=0.02)
+
+
 def test_odd_rows_and_no_rows(spark):
     docs = frame(spark, odd_texts())
     mixed = mixing.mix(docs)
