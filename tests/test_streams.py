@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,9 +14,9 @@ from cargolens import jobs
 from cargolens.plans.shipments import first_copies
 from cargolens.sources.buckets import merge_batch, read_merged
 from cargolens.sources.readers import read_order_lines, read_shipment_events
-from cargolens.streaming import events, lines
+from cargolens.streaming import events, lines, pickups
 
-from helpers import same_rows
+from helpers import assert_same, same_rows
 
 PARTS = 3
 
@@ -84,6 +84,36 @@ def test_late_event_report_resumes(spark, odd):
     same_rows(got, events.late_event_report(first_copies(read_shipment_events(spark, odd))))
 
 
+@pytest.mark.parametrize("arriving,whole", [("shipment_events", "order_lines"), ("order_lines", "shipment_events")])
+def test_overdue_pickups_resume(spark, odd, arriving, whole):
+    got = _run_in_parts(spark, Feed(odd, arriving, whole), pickups.stream_overdue_pickups_job)
+    assert_same(got, pickups.OVERDUE_PICKUPS_SQL, odd)
+
+
+def test_a_late_event_withdraws_its_alert(spark):
+    def orders(*rows):
+        """Partial rows made up for the test: order, due date, pick-up, cancellation, arrival."""
+        due, picked, cancelled, received = ([date and datetime.fromisoformat(date) for date in c] for c in list(zip(*rows))[1:])
+        known = [(r[0], d and d.date(), p, c, e is not None, e) for r, d, p, c, e in zip(rows, due, picked, cancelled, received)]
+        return spark.createDataFrame(known, pickups.ORDER_SCHEMA)
+
+    first = orders(
+        (1, "2020-01-05", None, None, "2020-01-04"),
+        (2, "2020-01-05", "2020-01-07T10:00", None, "2020-01-08"),
+        (3, "2020-01-05", None, None, "2020-01-04"),
+        (4, "2020-01-05", None, None, None),
+        (5, "2020-01-08", None, None, "2020-01-04"),
+    )
+    late = orders((1, None, "2020-01-05T23:00", None, "2020-01-08"), (3, None, "2020-01-06T01:00", "2020-01-09", "2020-01-08"))
+
+    def alerts_of(rows):
+        found = pickups.overdue_pickups(pickups.merge_orders(rows)).orderBy("order_id").collect()
+        return [(r.order_id, r.days_overdue) for r in found]
+
+    assert [order for order, _ in alerts_of(first)] == [1, 2, 3]
+    assert alerts_of(first.unionByName(late)) == [(2, 2), (3, 1)]
+
+
 def test_corrections_resume(spark, odd):
     feed = Feed(odd, "line_changes", "order_lines")
     same_rows(_run_in_parts(spark, feed, lines.stream_line_changes_apply_job), jobs.upsert_line_changes(spark, odd))
