@@ -391,6 +391,10 @@ def churn_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     return learning.churn_propensity(read_order_lines(spark, source_dir))
 
 
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.product_recommendations(read_order_lines(spark, source_dir))
+
+
 def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return learning.monthly_sales_forecast(read_order_lines(spark, source_dir))
 
