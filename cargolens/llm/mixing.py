@@ -14,8 +14,9 @@ categories, however many documents there are.
 
 Defined results: NULL is a category of its own.  Repeated rows share their draw.
 Texts without tokens count as one token.  When a target cannot be met exactly
-because combinations are missing or rare, the sweeps end once they stop gaining, and
-``deviation`` tells how far the worst margin is from its target.
+because combinations are missing or rare, the sweeps go on for all other categories
+and end once they hardly move any weight; ``deviation`` tells how far the worst margin
+is from its target.
 """
 
 from __future__ import annotations
@@ -72,13 +73,18 @@ def rake(
 
     When ``drawn``, a share of all tokens, is to be drawn, no weight exceeds ``most``,
     what the cell can give.  A category without a target gets weight zero.
+
+    The sweeps end when every margin is within ``tolerance`` of its targets, or when the
+    worst one no longer gains and a sweep moves at most ``tolerance`` of the total weight.
     """
-    wanted = cells.agg((F.sum("tokens") * F.lit(drawn)).alias("wanted"))
-    most = F.coalesce(F.col("tokens") / F.col("wanted"), F.lit(float("inf")))
-    cells = cells.join(F.broadcast(wanted)).select(*cells.columns, most.alias("most"), F.col("tokens").cast("double").alias("weight"))
+    total = cells.agg(F.sum("tokens").alias("all"))
+    most = F.coalesce(F.col("tokens") / (F.col("all") * F.lit(drawn)), F.lit(float("inf")))
+    share = F.col("tokens") / F.col("all")
+    cells = cells.join(F.broadcast(total)).select(*cells.columns, most.alias("most"), share.alias("weight"))
     before = None
     while True:
         deviation = F.lit(0.0)
+        cells = cells.withColumn("last", F.col("weight"))
         for margin, wanted in targets.items():
             sums = cells.groupBy(F.col(margin).alias("value")).agg(F.sum("weight").alias("sum"))
             scale = sums.join(wanted, sums["value"].eqNullSafe(wanted["value"])).select(
@@ -92,9 +98,10 @@ def rake(
             )
             deviation = F.greatest(deviation, F.col(f"off_{margin}"))
         cells = store(cells.withColumn("off", deviation).drop(*[f"off_{m}" for m in targets]), "raked-cells")
-        worst = cells.agg(F.max("off")).first()[0]
-        cells = cells.drop("off")
-        if worst is None or worst <= tolerance or (before is not None and worst >= 0.99 * before):
+        worst, moved, weight = cells.agg(F.max("off"), F.sum(F.abs(F.col("weight") - F.col("last"))), F.sum("weight")).first()
+        cells = cells.drop("off", "last")
+        stuck = before is not None and worst >= 0.99 * before
+        if worst is None or worst <= tolerance or (stuck and moved <= tolerance * weight):
             return cells.withColumn("deviation", F.lit(worst).cast("double"))
         before = worst
 

@@ -28,6 +28,19 @@ def test_targets_that_cannot_be_met_are_reported(spark):
     assert mixing.rake(cells, targets).first().deviation > 0.1
 
 
+def test_an_unreachable_target_does_not_end_the_fitting_of_the_others(spark):
+    held = {("a", "en"): 60_000, ("a", "fr"): 10_000, ("b", "en"): 12_000, ("b", "fr"): 30_000, ("rare", "en"): 100}
+    cells = spark.createDataFrame([(*c, n) for c, n in held.items()], "source string, lang string, tokens long")
+    wanted = {"source": {"a": 0.495, "b": 0.495, "rare": 0.01}, "lang": {"en": 0.4, "fr": 0.6}}
+    targets = {m: spark.createDataFrame(list(t.items()), "value string, target double") for m, t in wanted.items()}
+    raked = mixing.rake(cells, targets, drawn=0.5).cache()
+    got = {m: {r[0]: r[1] for r in raked.groupBy(m).agg(F.sum("weight")).collect()} for m in wanted}
+    assert got["lang"] == pytest.approx(wanted["lang"], rel=1e-3)
+    assert got["source"]["rare"] == pytest.approx(100 / (0.5 * sum(held.values())), rel=1e-3)
+    assert got["source"]["a"] == pytest.approx(0.495, rel=0.02) and got["source"]["b"] == pytest.approx(0.495, rel=0.02)
+    assert raked.first().deviation > 1
+
+
 def test_sampled_tokens_follow_the_targets(spark):
     rows = [(i, f"text number {i} of this corpus" * 3) for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
