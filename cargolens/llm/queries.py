@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.llm import chat, language, line_dedup, mixing, packing, quality, shards, simhash, topk, warc
+from cargolens.llm import chat, language, licenses, line_dedup, mixing, packing, phrases, quality, shards, simhash, topk, warc
 from cargolens.sources.readers import table_path
 from cargolens.sources.tables import new_run_dir
 
@@ -91,3 +91,13 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     found = language.identify(docs, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licence notices found in each document."""
+    return licenses.scan(_table(spark, source_dir, "documents", "doc_id", "text")).drop("found")
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's phrases of two to four words that stand together most firmly."""
+    return phrases.collocations(_table(spark, source_dir, "documents", "text", "lang"))

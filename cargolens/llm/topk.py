@@ -11,8 +11,12 @@ The stated queries meet the index block by block; each block returns at most k r
 per query, from which the overall best are ranked.  Memory is bounded by one block
 of vectors and one chunk of queries.
 
-Defined results: rows without id, NULL vectors, and vectors holding NULL or
-non-finite components take no part.  Shorter vectors count as padded with zeros.
+The number of tasks grows with the index blocks, and only beyond 16,384 queries with
+the queries too.
+
+Defined results: an empty table gives no rows.  Only ``vec_id`` and ``embedding`` are
+read, so other columns may have any name.  Rows without id, NULL vectors, and vectors
+holding NULL or non-finite components take no part.  Shorter vectors count as padded with zeros.
 Identical repeated rows count once.  Scores must fit 63 bits.
 """
 
@@ -25,6 +29,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cargolens.llm import vectors as blockwise
+from cargolens.llm.vectors import finite, in_batches, matrix, scaled
+
 K = 10
 SCALE = 1024
 BLOCK_ROWS = 1 << 14
@@ -33,30 +40,8 @@ QUERY_ROWS = 64
 
 def quantised(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id`` and ``v``, each component as ``floor(scale * x)``, of the vectors that take part."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    values = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
-    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select("vec_id", values.alias("v")).distinct()
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """One row per vector, shorter ones padded with zeros."""
-    rows = [v.values.to_numpy() for v in vectors]
-    matrix = np.zeros((len(rows), max(map(len, rows), default=0)), np.int64)
-    for i, row in enumerate(rows):
-        matrix[i, : len(row)] = row
-    return matrix
-
-
-def _in_batches(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        while sum(b.num_rows for b in held) >= most:
-            table = pa.Table.from_batches(held)
-            yield table.slice(0, most)
-            held = table.slice(most).to_batches()
-    if sum(b.num_rows for b in held):
-        yield pa.Table.from_batches(held)
+    taking_part = vectors.where(F.col("vec_id").isNotNull() & finite(F.col("embedding")))
+    return taking_part.select("vec_id", scaled(F.col("embedding"), scale).alias("v")).distinct()
 
 
 def bit_slices(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,16 +129,16 @@ def search(vectors: DataFrame, is_query: Column, k: int = K, scale: int = SCALE)
     rows = quantised(vectors, scale)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _in_batches(batches, BLOCK_ROWS):
+        for table in in_batches(batches, BLOCK_ROWS):
             table = table.sort_by("vec_id").combine_chunks()
-            low, slices = bit_slices(_matrix(table["v"]))
+            low, slices = bit_slices(matrix(table["v"]))
             ids = table["vec_id"].to_numpy()
             row = {"ids": ids.tobytes(), "low": low.tobytes(), "bits": slices.shape[1], "slices": slices.tobytes()}
             yield pa.RecordBatch.from_pylist([row])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _in_batches(batches, QUERY_ROWS):
-            row = {"query_ids": table["vec_id"].to_numpy().tobytes(), "queries": _matrix(table["v"]).tobytes()}
+        for table in in_batches(batches, QUERY_ROWS):
+            row = {"query_ids": table["vec_id"].to_numpy().tobytes(), "queries": matrix(table["v"]).tobytes()}
             yield pa.RecordBatch.from_pylist([row])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,11 +149,11 @@ def search(vectors: DataFrame, is_query: Column, k: int = K, scale: int = SCALE)
                 columns = zip(*found) if found else ([], [], [])
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=kind)
 
-    n_blocks = -(-vectors.count() // BLOCK_ROWS) or 1
+    n_blocks = blockwise.n_blocks(vectors, BLOCK_ROWS)
     index = rows.repartition(n_blocks).mapInArrow(build, "ids binary, low binary, bits long, slices binary")
-    asked = rows.where(is_query).repartition(max(1, n_blocks)).mapInArrow(gather, "query_ids binary, queries binary")
-    pairs = index.hint("shuffle_replicate_nl").crossJoin(asked)
-    found = pairs.mapInArrow(run, "query_id long, vec_id long, score long")
+    n_tasks = blockwise.n_blocks(vectors.where(is_query), blockwise.QUERIES_PER_TASK)
+    asked = rows.where(is_query).repartition(n_tasks).mapInArrow(gather, "query_ids binary, queries binary")
+    found = blockwise.meet(index, asked).mapInArrow(run, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
