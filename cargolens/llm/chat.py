@@ -12,7 +12,9 @@ Defined results: NULL speakers are one participant called ``unknown``, NULL text
 are empty turns, and turns without number come last.  Turns that share a number are
 ordered by speaker and text; repeated rows are repeated turns.  Rows without
 conversation id form one conversation.  A conversation of system turns alone has no
-participant and gives no rows.  Control marks inside names and texts are broken up.
+participant and gives no rows, nor does an empty table.  Very long texts are rendered whole.
+Other columns are not read.  Both halves of control marks inside names and texts are broken up,
+and line breaks in names become spaces.
 """
 
 from __future__ import annotations
@@ -28,8 +30,13 @@ END = "<|end|>\n"
 
 
 def _plain(text: Column) -> Column:
-    """Text that cannot be taken for a control mark."""
-    return F.replace(text, F.lit("<|"), F.lit("< |"))
+    """Text that can neither open nor close a control mark."""
+    return F.replace(F.replace(text, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
+
+
+def _plain_name(name: Column) -> Column:
+    """A speaker's name that stays inside its header line."""
+    return _plain(F.regexp_replace(name, r"[\r\n\x0B\f\x85\u2028\u2029]+", " "))
 
 
 def perspectives(turns: DataFrame) -> DataFrame:
@@ -54,7 +61,7 @@ def perspectives(turns: DataFrame) -> DataFrame:
     head = (
         F.when(F.col("speaker") == SYSTEM, "<|system|>\n")
         .when(own, "<|assistant|>\n")
-        .otherwise(F.concat(F.lit("<|user "), _plain("speaker"), F.lit("|>\n")))
+        .otherwise(F.concat(F.lit("<|user "), _plain_name(F.col("speaker")), F.lit("|>\n")))
     )
     rendered = said.join(present, said["conv_id"].eqNullSafe(present["conv"])).select(
         "conv_id",
@@ -65,7 +72,7 @@ def perspectives(turns: DataFrame) -> DataFrame:
         F.floor(F.col("turn") / PIECE).alias("piece"),
         own.alias("own"),
         F.char_length(head).alias("head_chars"),
-        F.concat(head, _plain("text"), F.lit(END)).alias("segment"),
+        F.concat(head, _plain(F.col("text")), F.lit(END)).alias("segment"),
     )
     rendering = ["conv_id", "assistant"]
     sizes = rendered.groupBy(*rendering, "piece").agg(F.sum(F.char_length("segment")).alias("chars"), F.count("*").alias("turns"))

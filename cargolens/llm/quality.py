@@ -4,8 +4,11 @@ Every measure of a text (word count and length, symbols, stop words, repeated
 lines, repeated five-word passages) is a built-in column expression, and so is
 the verdict; no user function runs and nothing is shuffled.
 
-Defined results: NULL, empty and blank texts have no words and fail the base
-rules.  Repeated rows are judged alike.  Other columns of the table are not read.
+Stop words are known for a few languages; a text marked as any other language, or as none,
+is judged by the other rules alone.
+
+Defined results: an empty table gives no rows, and very long texts are measured whole.
+NULL, empty and blank texts have no words and fail the base rules.  Repeated rows are judged alike.  Other columns of the table are not read.
 Five-word windows are compared by 64-bit hash within one text.
 """
 
@@ -22,13 +25,14 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-# Frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "a an and as at be by for from in is it of on or that the this to was with "
-    "au ce dans de des du elle en est et il la le les par pas pour que qui sur un une "
-    "als auf das dem den der die ein eine für im ist mit nicht sich und von zu "
-    "al como con del el es la las lo los más no para por se su y"
-).split()
+# Frequent function words by language; texts of other languages are not judged by them.
+STOP_WORDS = {
+    "en": "a an and as at be by for from in is it of on or that the this to was with",
+    "fr": "au ce dans de des du elle en est et il la le les par pas pour que qui sur un une",
+    "de": "als auf das dem den der die ein eine für im ist mit nicht sich und von zu",
+    "es": "al como con del el es la las lo los más no para por se su y",
+}
+_ALL_STOP_WORDS = sorted({word for words_of_one in STOP_WORDS.values() for word in words_of_one.split()})
 
 
 class Rule(NamedTuple):
@@ -88,7 +92,7 @@ def _measures(text: Column) -> Column:
         lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
-            F.size(F.filter(w, lambda x: x.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(w, lambda x: x.isin(*_ALL_STOP_WORDS))).cast("long").alias("n_stop_words"),
             _repeated_words(w).cast("long").alias("n_repeat_words"),
         ),
     )
@@ -103,8 +107,9 @@ def _measures(text: Column) -> Column:
     return F.struct(of_words.alias("words"), of_lines.alias("lines"), symbols.alias("n_symbols"))
 
 
-def verdict(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+def verdict(text: Column, lang: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """A struct with the measures of a text, ``base_failed``, and ``kept``: whether it passes every rule."""
+    has_stop_words = F.coalesce(F.lower(F.regexp_extract(lang, "^[A-Za-z]+", 0)).isin(*STOP_WORDS), F.lit(False))
 
     def judged(m: Column) -> Column:
         w, lines = m["words"], m["lines"]
@@ -118,7 +123,10 @@ def verdict(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
         base_failed = (n < MIN_WORDS) | (100 * w["n_repeat_words"] > MAX_REPEAT_PERCENT * n)
         passed = ~base_failed
         for rule in rules:
-            passed = passed & F.when(n < rule.from_words, True).otherwise(
+            spared = n < rule.from_words
+            if rule.measure == "stop_word_share":
+                spared = spared | ~has_stop_words
+            passed = passed & F.when(spared, True).otherwise(
                 ratios[rule.measure].between(rule.least, rule.most)
             )
         return F.struct(
@@ -137,10 +145,10 @@ def verdict(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
 
 
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``doc_id``, the measures and the verdict for every row of ``docs`` (``doc_id``, ``text``)."""
-    return docs.select("doc_id", verdict(F.col("text"), rules).alias("verdict")).select("doc_id", "verdict.*")
+    """``doc_id``, the measures and the verdict for every row of ``docs`` (``doc_id``, ``text``, ``lang``)."""
+    return docs.select("doc_id", verdict(F.col("text"), F.col("lang"), rules).alias("verdict")).select("doc_id", "verdict.*")
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass every rule, with all their columns."""
-    return docs.where(verdict(F.col("text"), rules)["kept"])
+    return docs.where(verdict(F.col("text"), F.col("lang"), rules)["kept"])

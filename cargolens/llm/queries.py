@@ -45,7 +45,7 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality measures and the verdict for each document."""
-    return quality.judge(_table(spark, source_dir, "documents", "doc_id", "text"))
+    return quality.judge(_table(spark, source_dir, "documents", "doc_id", "text", "lang"))
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

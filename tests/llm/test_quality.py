@@ -48,6 +48,14 @@ def test_clean_prose_stays_and_junk_goes(spark):
     assert quality.keep_good(docs).columns == docs.columns
 
 
+def test_good_texts_in_a_language_without_stop_words_stay(spark):
+    polish = " ".join(f"rzeka{i} płynie przez dolinę{i}, stary młyn{i} stoi nad wodą{i}" for i in range(9))
+    junk = " ".join(f"słowo{i}###" for i in range(60))
+    rows = [(1, polish, "pl"), (2, polish, None), (3, polish, "en-GB"), (4, junk, "pl")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in quality.keep_good(docs).collect()) == [1, 2]
+
+
 def test_empty_table(spark):
     assert quality.judge(frame(spark, [])).count() == 0
 
