@@ -27,8 +27,10 @@ from cargolens.plans import (
     quality,
     refresh,
     repeat,
+    shifts,
     shipments,
     star,
+    transit,
 )
 from cargolens.sources.readers import (
     read_country_regions,
@@ -424,3 +426,27 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rerun the whole report suite and write every table; returns one row per written table."""
     out = new_run_dir(spark, "dashboard_refresh")
     return refresh.refresh_dashboard(spark, read_order_lines(spark, source_dir), out)
+
+
+# Parcels under way
+
+def delivery_time_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return transit.delivery_time_survival(read_shipment_events(spark, source_dir))
+
+
+def peak_orders_in_transit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return transit.peak_orders_in_transit(read_shipment_events(spark, source_dir))
+
+
+def tracking_path_deviations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return transit.tracking_path_deviations(read_shipment_events(spark, source_dir))
+
+
+# Shifts and totals
+
+def late_rate_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shifts.late_rate_change_points(read_order_lines(spark, source_dir))
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return markets.sales_cube(read_order_lines(spark, source_dir))

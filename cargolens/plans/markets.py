@@ -258,6 +258,36 @@ def shipping_delay_histogram(lines: DataFrame, deduplicate: bool = True) -> Data
     return per.withColumn("share", F.col("lines").cast("double") / mode_lines.cast("double"))
 
 
+def sales_cube(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Sales, profit, orders, customers and late share by market, department and month, with every subtotal.
+
+    A key totalled over is NULL and flagged; a key that is NULL in the data keeps flag 0.
+    Lines are first summed up per order, so the eight levels are formed from far fewer rows.
+    """
+    keys = ["market", "department_name", "order_month"]
+    columns = ["market", "department_name", "order_date", "order_id", "customer_id", "sales", "order_profit_per_order", "late_delivery_risk"]
+    d = prepare(lines, columns, deduplicate).withColumn("order_month", month_start("order_date"))
+    per_order = d.groupBy(*keys, "order_id", "customer_id").agg(
+        F.count("*").alias("lines"), F.sum("sales").alias("sales"), F.sum("order_profit_per_order").alias("profit"), late_count("late")
+    )
+    return (
+        per_order.cube(*keys)
+        .agg(
+            F.grouping("market").cast("int").alias("all_markets"),
+            F.grouping("department_name").cast("int").alias("all_departments"),
+            F.grouping("order_month").cast("int").alias("all_months"),
+            F.sum("lines").alias("lines"),
+            F.count_distinct("order_id").alias("orders"),
+            F.count_distinct("customer_id").alias("customers"),
+            money_double(F.sum("sales")).alias("sales"),
+            money_double(F.sum("profit")).alias("profit"),
+            (F.sum("late") / F.sum("lines")).alias("late_rate"),
+        )
+        .select("all_markets", "all_departments", "all_months", *keys, "lines", "orders", "customers", "sales", "profit", "late_rate")
+        .where("lines > 0")
+    )
+
+
 FRAUD_CANCEL_SHARE_BY_REGION_SQL = f"""
 WITH {LINES_CTE}
 SELECT order_region, COUNT(*)::BIGINT AS lines,
@@ -363,3 +393,14 @@ SELECT shipping_mode, delay, lines,
        lines::DOUBLE / (SUM(lines) OVER (PARTITION BY shipping_mode))::DOUBLE AS share
 FROM g
 """
+
+SALES_CUBE_SQL = f"""
+WITH {LINES_CTE},
+  dated AS (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month FROM lines)
+SELECT CAST(GROUPING(market) AS INTEGER) AS all_markets, CAST(GROUPING(department_name) AS INTEGER) AS all_departments,
+  CAST(GROUPING(order_month) AS INTEGER) AS all_months, market, department_name, order_month,
+  count(*) AS lines, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+  CAST(sum(sales) AS DOUBLE) AS sales, CAST(sum(order_profit_per_order) AS DOUBLE) AS profit,
+  count(*) FILTER (late_delivery_risk = 1) / count(*) AS late_rate
+FROM dated GROUP BY CUBE (market, department_name, order_month) HAVING count(*) > 0
+"""

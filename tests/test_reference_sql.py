@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from cargolens import jobs
-from cargolens.plans import assortment, cohorts, curation, customers, delivery, markets, profit, quality, shipments, star
+from cargolens.plans import assortment, cohorts, curation, customers, delivery, markets, profit, quality, shipments, star, transit
 
 from helpers import assert_same
 
@@ -63,6 +63,9 @@ CASES = [
     (jobs.customer_lifetime_value_by_cohort_segment, cohorts.CUSTOMER_LIFETIME_VALUE_SQL),
     (jobs.products_bought_together, assortment.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (jobs.product_stock_classes, assortment.PRODUCT_STOCK_CLASSES_SQL),
+    (jobs.delivery_time_survival, transit.DELIVERY_TIME_SURVIVAL_SQL),
+    (jobs.peak_orders_in_transit, transit.PEAK_ORDERS_IN_TRANSIT_SQL),
+    (jobs.sales_cube, markets.SALES_CUBE_SQL),
 ]
 
 ORDERS = {
