@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,7 @@ COVERED_PERCENT = 80
 
 COUNTERS = 1 << 27
 SLICE = 1 << 18
-_BLOCK = 1 << 22
+_BLOCK = 1 << 20
 _BREAKS, _SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 _BREAK_TABLE = bytes.maketrans(_BREAKS, b"\n" * len(_BREAKS))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -51,18 +51,26 @@ _BASE_INVERSE = np.uint64(pow(0x100000001B3, -1, 1 << 64))
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """Texts of one language, lower-cased, with a line feed at every break, in blocks of bounded size."""
+
+    def cut(texts: list[bytes]) -> Iterator[bytes]:
+        joined = b"\n".join(texts).lower().translate(_BREAK_TABLE)
+        start = 0
+        while start < len(joined):
+            end = joined.find(b"\n", start + _BLOCK)
+            end = len(joined) if end < 0 else end
+            yield joined[start:end]
+            start = end
+
     for batch in batches:
-        texts = defaultdict(list)
+        texts, sizes = defaultdict(list), Counter()
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
             texts[lang].append(text.as_py() or b"")
-        for lang, found in texts.items():
-            joined = b"\n".join(found).lower().translate(_BREAK_TABLE)
-            start = 0
-            while start < len(joined):
-                end = joined.find(b"\n", start + _BLOCK)
-                end = len(joined) if end < 0 else end
-                yield lang, joined[start:end]
-                start = end
+            sizes[lang] += len(texts[lang][-1])
+            if sizes[lang] >= _BLOCK:
+                yield from zip(repeat(lang), cut(texts.pop(lang)))
+                del sizes[lang]
+        for lang, rest in texts.items():
+            yield from zip(repeat(lang), cut(rest))
 
 
 class _Words:

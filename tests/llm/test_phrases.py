@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from corpus_rows import frame, odd_texts
 
 from cargolens.llm import phrases
-from tests.llm.corpus_rows import frame, odd_texts
 
 LEAST = 5
 
@@ -68,8 +68,9 @@ def test_long_texts_are_read_in_blocks_that_end_with_a_piece(monkeypatch):
     texts = ["One piece. " * 20, None, "No break " * 30, "ß, É\nend"]
     batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 4, "text": pa.array([t and t.encode() for t in texts], pa.binary())})
     blocks = [block for _, block in phrases._blocks(iter([batch]))]
-    assert len(blocks) > 4 and all(block[:1] == b"\n" for block in blocks[1:])
-    assert b"".join(blocks) == b"\n".join((t or "").replace(".", "\n").replace(",", "\n").encode().lower() for t in texts)
+    pieces = [p for block in blocks for p in block.split(b"\n")]
+    assert len(blocks) > 4
+    assert [p for p in pieces if p] == [p.encode().lower() for t in texts for p in re.split("[.,\n]", t or "") if p]
 
 
 def test_unbranched_runs_become_whole_passages(spark):
