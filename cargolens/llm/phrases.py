@@ -8,11 +8,11 @@ and for the places where they stop short, and nothing else is counted.  Runs of
 that occur equally often and never branch are compacted into one path, a repeated
 passage of any length, along which shorter phrases are looked up.
 
-Before the graph is built, words and neighbouring pairs are counted in a table of small
-counters of fixed size, picked by hash.  A pair whose counter stays below the threshold is
-surely rare, so no phrase across it can be a candidate, and walks end there too.  The
-table costs the same memory for every corpus.  When a corpus outgrows it, fewer rare pairs
-are recognised and more phrases are shuffled; the result is the same.
+Before the graph is built, single words, pairs and triples are counted in a table of small
+counters of fixed size, picked by hash.  A pair or triple whose counter stays below the
+threshold is surely rare, so no phrase across it can be a candidate, and walks end there
+too.  The table costs the same memory for every corpus.  When a corpus outgrows it, fewer
+rare ones are recognised and more phrases are shuffled; the result is the same.
 
 Defined results: NULL and empty texts have no words, a missing language is ``und``, an
 empty table gives no phrases.  Repeated rows count every time.  A very long text is read
@@ -89,8 +89,14 @@ class _Words:
         hashes = (sums[self.ends] - sums[self.starts]) * shifts[self.starts]
         hashes = (hashes ^ (hashes >> np.uint64(32)) ^ np.uint64(xxhash.xxh64_intdigest(lang))) * _ODD
         pairs = ((hashes[:-1] ^ (hashes[:-1] >> np.uint64(29))) * _ODD + hashes[1:]) * _ODD
+        triples = ((pairs[:-1] ^ (pairs[:-1] >> np.uint64(31))) * _ODD + hashes[2:]) * _ODD
         unused = np.uint64(65 - counters.bit_length())
-        self.word_cells, self.pair_cells = (hashes >> unused).astype(np.int64), (pairs >> unused).astype(np.int64)
+        self.word_cells, self.pair_cells, self.triple_cells = ((h >> unused).astype(np.int64) for h in (hashes, pairs, triples))
+
+    def cells(self) -> np.ndarray:
+        """The counters of all words, pairs and triples."""
+        both = self.joined[:-1] & self.joined[1:]
+        return np.concatenate([self.word_cells, self.pair_cells[self.joined], self.triple_cells[both]])
 
 
 def _frequent_cells(texts: DataFrame, least: int, counters: int) -> np.ndarray:
@@ -101,7 +107,7 @@ def _frequent_cells(texts: DataFrame, least: int, counters: int) -> np.ndarray:
         counts = np.zeros(counters, np.uint8)
         for lang, block in _blocks(batches):
             words = _Words(lang, block, counters)
-            cells, n = np.unique(np.concatenate([words.word_cells, words.pair_cells[words.joined]]), return_counts=True)
+            cells, n = np.unique(words.cells(), return_counts=True)
             counts[cells] = np.minimum(counts[cells] + n, full)
         for k, part in enumerate(counts.reshape(-1, length)):
             if part.any():
@@ -139,7 +145,7 @@ def _is_set(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
 def walks(docs: DataFrame, least: int = LEAST, counters: int = COUNTERS) -> DataFrame:
     """The longest phrase from every word on, with its count: ``lang, phrase, size, n``.
 
-    Walks end after four words, at the end of their piece, and before a rare pair.  The
+    Walks end after four words, at the end of their piece, and before a rare pair or triple.  The
     row of size 0 holds the language's number of words.
     """
     texts = docs.select(F.col("text").cast("binary").alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
@@ -151,10 +157,12 @@ def walks(docs: DataFrame, least: int = LEAST, counters: int = COUNTERS) -> Data
             total = len(words.starts)
             if not total:
                 continue
-            follows = np.append(words.joined & _is_set(frequent.value, words.pair_cells), False)
+            after_one = words.joined & _is_set(frequent.value, words.pair_cells)
+            after_two = after_one[1:] & _is_set(frequent.value, words.triple_cells)
             steps, on = np.zeros(total, np.int64), np.ones(total, bool)
             for step in range(LONGEST - 1):
-                on = on & np.append(follows[step:], np.zeros(step, bool))
+                goes_on = after_two[step - 1 :] if step else after_one
+                on = on & np.append(goes_on, np.zeros(total - len(goes_on), bool))
                 steps += on
             first = np.flatnonzero(_is_set(frequent.value, words.word_cells))
             spans = map(slice, words.starts[first].tolist(), words.ends[first + steps[first]].tolist())
