@@ -37,3 +37,13 @@ def canonical_text(values: pd.Series) -> pd.Series:
 def canonical(c: Column | str) -> Column:
     """Column wrapper of :func:`canonical_text`."""
     return canonical_text(F.col(c) if isinstance(c, str) else c)
+
+
+@F.pandas_udf(T.StringType())
+def _folded(values: pd.Series) -> pd.Series:
+    return values.map(lambda value: value.strip().casefold(), na_action="ignore")
+
+
+def folded(c: Column | str) -> Column:
+    """The text without white space of any kind around it, in folded case (``STRASSE`` equals ``straße``)."""
+    return _folded(F.col(c) if isinstance(c, str) else c)

@@ -1,18 +1,14 @@
-"""Connected components of a bipartite graph of entities and shared attributes.
-
-Entities (customer ids) are linked when they share an attribute value (an
-e-mail, an address).  Components are found by label propagation: every
-entity starts with its own id as label; each round, an attribute takes the
-smallest label of its entities, and an entity the smallest label of its
-attributes.  After as many rounds as the longest chain needs, every entity
-carries the smallest id of its component.  Rounds run until no label
-changes; there is no round limit, so the result is exact.
-
-Each round is two joins and two aggregations over the link table, all
-shuffled by key with partial aggregation, so an attribute shared by very
-many entities is reduced before its shuffle.  The label table is
-checkpointed every round to the cluster's checkpoint folder, which keeps
-the plan short and lets a lost executor recompute one round, not all.
+"""Connected components of a graph given as links between 64-bit node values.
+
+Alternates two contractions until nothing changes: every node's larger
+neighbours are linked to its smallest one, then its smaller neighbours are.
+Each pass keeps the components and shortens every path, so the number of passes
+grows with the logarithm of the longest chain.  A node with very many links is
+reduced to its smallest neighbour before the shuffle, and its links are joined
+with that one row, which Spark splits when they are too many for one task.
+
+Each pass is stored in the cluster's shared folder, so plans stay short and a lost
+executor costs one pass at most.
 """
 
 from __future__ import annotations
@@ -20,30 +16,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.sources.tables import shared_dir
+from cargolens.sources.tables import store
+
+
+def _contract(pairs: DataFrame) -> DataFrame:
+    """Each node's neighbours (``u``, ``v``) linked to the smallest of node and neighbours."""
+    smallest = pairs.groupBy("u").agg(F.min("v").alias("low"))
+    return pairs.join(smallest, "u").select("u", "v", F.least("u", "low").alias("low"))
 
 
-def min_label_components(entities: DataFrame, links: DataFrame, entity: str = "entity", node: str = "node") -> DataFrame:
-    """Label each entity with the smallest entity id in its component.
+def components(links: DataFrame) -> DataFrame:
+    """``node, root`` for every node of ``links`` (``a``, ``b``) that is not its component's smallest one.
 
-    ``entities`` has one column ``entity`` (distinct, non-NULL, orderable);
-    ``links`` has ``entity`` and ``node`` (distinct pairs).  Returns
-    ``entity, label``.
+    ``root`` is the smallest node reachable.  Repeated links and links from a
+    node to itself change nothing; no links give no rows.
     """
-    spark = entities.sparkSession
-    shared_dir(spark)
-    labels = entities.select(F.col(entity).alias("entity"), F.col(entity).alias("label")).checkpoint()
-    edges = links.select(F.col(entity).alias("entity"), F.col(node).alias("node")).checkpoint()
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    edges = store(edges, "links")
+    before = None
     while True:
-        node_label = edges.join(labels, "entity").groupBy("node").agg(F.min("label").alias("node_label"))
-        offered = edges.join(node_label, "node").groupBy("entity").agg(F.min("node_label").alias("offered"))
-        updated = (
-            labels.join(offered, "entity", "left")
-            .select("entity", F.least("label", F.coalesce("offered", "label")).alias("label"), "label")
-            .toDF("entity", "label", "old")
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _contract(both).where("v > u and v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        small = _contract(large.distinct())
+        small = small.where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v")).unionByName(
+            small.select("u", F.col("low").alias("v"))
         )
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("entity", "label")
-        if changed == 0:
-            return labels
+        edges = store(small.distinct(), "links")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+        before = now

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cargolens.functions.dates import at_micros, day_gap, hour_bucket, micros_since_epoch, month_start
 from cargolens.functions.rounding import int_div, money_double, r2_ratio
-from cargolens.operators.components import min_label_components
+from cargolens.functions.text import folded
+from cargolens.operators.components import components
 from cargolens.operators.ranking import with_count_below
 from cargolens.operators.sequence import with_neighbor, with_row_number
 from cargolens.plans._common import is_late, late_count, prepare
@@ -214,30 +215,29 @@ def customer_risk_profile(lines: DataFrame, deduplicate: bool = True) -> DataFra
 def customer_identity_clusters(lines: DataFrame) -> DataFrame:
     """Group customer ids that belong to one person.
 
-    Two ids are linked when any of their lines share an e-mail (trimmed,
-    case folded) or share street and zipcode exactly (both present);
+    Two ids are linked when any of their lines share an e-mail (without white
+    space around it, case folded) or share street and zipcode exactly (both present);
     clusters are the connected groups under these links.  ``cluster_id`` is
     the smallest id of the cluster.  Copies of a line add no new link, so
     they need no separate removal.
+
+    Every customer is linked to the smallest id with the same e-mail or address, never to
+    all others, so a value that very many customers share adds one link each.
     """
-    d = lines.select("customer_id", "customer_email", "customer_street", "customer_zipcode").where(
-        F.col("customer_id").isNotNull()
-    )
-    email = F.lower(F.trim(F.col("customer_email")))
-    by_email = d.where(F.col("customer_email").isNotNull()).select(
-        "customer_id", F.concat(F.lit("e:"), email).alias("node")
-    )
-    by_address = d.where(F.col("customer_street").isNotNull() & F.col("customer_zipcode").isNotNull()).select(
-        "customer_id",
-        F.concat(F.lit("a:"), F.to_json(F.array("customer_street", "customer_zipcode"))).alias("node"),
-    )
-    links = by_email.unionByName(by_address).distinct()
-    entities = d.select("customer_id").distinct()
-    labels = min_label_components(entities, links, entity="customer_id", node="node")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("entity").alias("customer_id"), F.col("label").alias("cluster_id"), "cluster_size"
+    d = lines.select("customer_id", "customer_email", "customer_street", "customer_zipcode").where("customer_id is not null")
+    spelled = d.select("customer_id", F.col("customer_email").alias("spelling")).where("spelling is not null").distinct()
+    by_email = spelled.select("customer_id", F.array(folded("spelling")).alias("shared"))
+    by_address = d.where("customer_street is not null and customer_zipcode is not null").select(
+        "customer_id", F.array("customer_street", "customer_zipcode").alias("shared")
     )
+    shared = by_email.unionByName(by_address).distinct()
+    smallest = shared.groupBy("shared").agg(F.min("customer_id").alias("b"))
+    links = shared.join(smallest, "shared").select(F.col("customer_id").alias("a"), "b")
+    roots = components(links).withColumnRenamed("node", "customer_id")
+    ids = d.select("customer_id").distinct()
+    clusters = ids.join(roots, "customer_id", "left").select("customer_id", F.coalesce("root", "customer_id").alias("cluster_id"))
+    sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return clusters.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")
 
 
 _ORDER = "ORDER BY order_date NULLS FIRST, order_id, order_item_id"

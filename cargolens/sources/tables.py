@@ -80,12 +80,17 @@ def subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return [name for name in names if name.startswith(prefix)]
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has finished writing the folder."""
+    marker, fs = _hadoop_fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
 def complete_folders(spark: SparkSession, table_dir: str, prefix: str) -> Iterator[str]:
     """Paths of the folders with ``prefix`` that Spark has finished writing, the last by name first."""
     for name in sorted(subfolders(spark, table_dir, prefix), reverse=True):
         path = f"{table_dir.rstrip('/')}/{name}"
-        marker, fs = _hadoop_fs(spark, f"{path}/_SUCCESS")
-        if fs.exists(marker):
+        if is_complete(spark, path):
             yield path
 
 
@@ -101,3 +106,14 @@ def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
         raise FileNotFoundError(f"no complete snapshot under {table_dir}")
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
+
+
+def store(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table in the cluster's shared folder and read it back.
+
+    Cuts the lineage: later passes read the table instead of computing it
+    again, also after an executor is lost.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

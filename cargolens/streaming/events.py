@@ -5,8 +5,8 @@ redelivered event feed into a table with one row per ``event_id`` (the copy
 received first), exactly once across restarts.  The other jobs read that
 landed table as a stream of its committed files:
 
-* :func:`stream_latest_status` merges each micro-batch into the status table,
-  rewriting only the buckets of the orders it names.
+* :func:`stream_latest_status` adds what each micro-batch says to the status
+  table, which is merged on read.
 * :func:`stream_hourly_exceptions` counts exceptions and returns per
   facility country and hour with a 24-hour watermark; a window is written
   once, when it is final, and late events are written aside.
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from cargolens.functions.dates import as_instant, as_wall_clock
 from cargolens.plans.shipments import first_copies, merge_status, status_columns, status_parts
-from cargolens.sources.buckets import merge_batch, read_merged
+from cargolens.sources.merged import merge_batch, read_merged
 from cargolens.sources.readers import SHIPMENT_EVENTS, stream_table, table_path
 from cargolens.sources.tables import new_run_dir, publish, read_current
 
@@ -109,7 +109,7 @@ def stream_latest_status(
     events = _landed_stream(spark, events_dir).where(F.col("event_time").isNotNull())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(merge_status(status_parts(batch)), status_dir, batch_id, "order_id", merge_status)
+        merge_batch(merge_status(status_parts(batch)), status_dir, batch_id, merge_status)
 
     writer = events.writeStream.foreachBatch(merge).option("checkpointLocation", f"{checkpoint_dir}/status")
     q = (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -120,7 +120,7 @@ def stream_latest_status(
 def current_status(spark: SparkSession, status_dir: str) -> DataFrame:
     """The current status table, one row per order."""
     schema = merge_status(status_parts(spark.createDataFrame([], LANDED_SCHEMA))).schema
-    return status_columns(read_merged(spark, status_dir, schema))
+    return status_columns(read_merged(spark, status_dir, schema, merge_status))
 
 
 def _is_late() -> Column:
@@ -294,7 +294,7 @@ def stream_tracking_sessions(
     stream = _landed_stream(spark, events_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(merge_sessions(_single_event_sessions(batch)), out_dir, batch_id, "order_id", merge_sessions)
+        merge_batch(merge_sessions(_single_event_sessions(batch)), out_dir, batch_id, merge_sessions)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{checkpoint_dir}/sessions")
     q = (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -305,7 +305,7 @@ def stream_tracking_sessions(
 def current_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
     """The sessions of every order so far."""
     schema = merge_sessions(_single_event_sessions(spark.createDataFrame([], LANDED_SCHEMA))).schema
-    return _session_columns(read_merged(spark, out_dir, schema))
+    return _session_columns(read_merged(spark, out_dir, schema, merge_sessions))
 
 
 # Jobs of (spark, source folder), run to the end of the present input.  With an

@@ -25,7 +25,7 @@ from cargolens.plans.curation import (
     reject_reason,
     unmatched_changes,
 )
-from cargolens.sources.buckets import merge_batch, read_merged
+from cargolens.sources.merged import merge_batch, read_merged
 from cargolens.sources.readers import LINE_CHANGES, ORDER_LINES, read_order_lines, stream_table, table_path
 from cargolens.sources.schema import LINE_CHANGE_SCHEMA, ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA
 from cargolens.sources.tables import new_run_dir, publish, read_current
@@ -93,9 +93,9 @@ def stream_line_changes_apply(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest = latest_changes(change_parts(batch))
-        merge_batch(latest, f"{out_dir}/latest_changes", batch_id, "order_item_id", latest_changes)
+        merge_batch(latest, f"{out_dir}/latest_changes", batch_id, latest_changes)
         unmatched = unmatched_changes(curated, batch)
-        merge_batch(unmatched, f"{out_dir}/unmatched_line_changes", batch_id, "change_id", DataFrame.distinct)
+        merge_batch(unmatched, f"{out_dir}/unmatched_line_changes", batch_id, DataFrame.distinct)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", f"{checkpoint_dir}/changes")
     q = _trigger(writer, available_now).start()
@@ -107,7 +107,7 @@ def changed_lines(curated: DataFrame, out_dir: str) -> DataFrame:
     """The curated lines with all changes that :func:`stream_line_changes_apply` has read so far."""
     spark = curated.sparkSession
     schema = latest_changes(change_parts(spark.createDataFrame([], LINE_CHANGE_SCHEMA))).schema
-    return apply_latest(curated, read_merged(spark, f"{out_dir}/latest_changes", schema))
+    return apply_latest(curated, read_merged(spark, f"{out_dir}/latest_changes", schema, latest_changes))
 
 
 _DAILY_SCHEMA = T.StructType(

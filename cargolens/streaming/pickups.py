@@ -2,8 +2,8 @@
 
 The order-line export and the carrier events are read as one stream.  Each
 micro-batch is reduced to one row per order (due date, first pick-up, first
-cancellation, last arrival) and merged into the orders known so far, of which only
-the touched buckets are rewritten.  Every field is a minimum or maximum, so repeated
+cancellation, last arrival) and added to the orders known so far, which are
+merged on read.  Every field is a minimum or maximum, so repeated
 rows and the order of arrival change nothing, and a late event that disproves an
 alert takes it back: alerts are derived from the current rows when they are read.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.sources.buckets import merge_batch, read_merged
+from cargolens.sources.merged import merge_batch, read_merged
 from cargolens.sources.readers import ORDER_LINES, SHIPMENT_EVENTS, stream_table, table_path
 from cargolens.sources.tables import new_run_dir
 
@@ -63,7 +63,7 @@ def stream_order_pickups(
     events = _progress(stream_table(spark, events_source, SHIPMENT_EVENTS))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(merge_orders(batch), orders_dir, batch_id, "order_id", merge_orders)
+        merge_batch(merge_orders(batch), orders_dir, batch_id, merge_orders)
 
     both = lines.unionByName(events, allowMissingColumns=True)
     writer = both.writeStream.foreachBatch(merge).option("checkpointLocation", f"{checkpoint_dir}/pickups")
@@ -110,4 +110,4 @@ def stream_overdue_pickups_job(spark: SparkSession, source_dir: str, out_dir: st
     out = out_dir or new_run_dir(spark, "stream_overdue_pickups")
     lines, events = (table_path(source_dir, name) for name in (ORDER_LINES, SHIPMENT_EVENTS))
     stream_order_pickups(spark, lines, events, f"{out}/order_pickups", f"{out}/checkpoints")
-    return overdue_pickups(read_merged(spark, f"{out}/order_pickups", spark.createDataFrame([], ORDER_SCHEMA).schema))
+    return overdue_pickups(read_merged(spark, f"{out}/order_pickups", spark.createDataFrame([], ORDER_SCHEMA).schema, merge_orders))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargolens import jobs
-from cargolens.plans import approx
+from cargolens.plans import approx, customers
 from cargolens.sources.schema import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA, PERSONAL_COLUMNS
 
 from helpers import same_rows
@@ -48,7 +48,7 @@ def test_identity_clusters(spark, odd, exported):
             continue
         find(r["customer_id"])
         if r["customer_email"] is not None:
-            parent[find(("mail", r["customer_email"].strip(" ").lower()))] = find(r["customer_id"])
+            parent[find(("mail", r["customer_email"].strip().casefold()))] = find(r["customer_id"])
         if r["customer_street"] is not None and r["customer_zipcode"] is not None:
             parent[find(("home", r["customer_street"], r["customer_zipcode"]))] = find(r["customer_id"])
     clusters = defaultdict(list)
@@ -59,6 +59,15 @@ def test_identity_clusters(spark, odd, exported):
     assert sorted(map(tuple, jobs.customer_identity_clusters(spark, odd).collect())) == sorted(expected)
 
 
+def test_emails_match_whatever_surrounds_them_and_however_they_are_spelled(spark):
+    # Made-up addresses.
+    mails = {5: "a@x.invalid", 4: "A@X.invalid\t", 9: "\u00a0straße@y.invalid\n", 7: "STRASSE@y.invalid", 1: "b@x.invalid", 2: " ", 3: None}
+    rows = [(i, mail, None, None) for i, mail in mails.items()] + [(1, None, "Oak 1", "07"), (7, None, "Oak 1", "07"), (None, "b@x.invalid", None, None)]
+    schema = "customer_id long, customer_email string, customer_street string, customer_zipcode string"
+    got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in customers.customer_identity_clusters(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {4: (4, 2), 5: (4, 2), 1: (1, 3), 7: (1, 3), 9: (1, 3), 2: (2, 1), 3: (3, 1)}
+
+
 def test_text_key_variants(spark, odd, lines):
     counts = {c: Counter(r[c] for r in lines if r[c] is not None) for c in ("order_country", "category_name")}
     expected = set()

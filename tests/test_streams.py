@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections import defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cargolens import jobs
 from cargolens.plans.shipments import first_copies
-from cargolens.sources.buckets import merge_batch, read_merged
+from cargolens.sources.merged import merge_batch, read_merged
 from cargolens.sources.readers import read_order_lines, read_shipment_events
 from cargolens.streaming import events, lines, pickups
 
@@ -136,8 +137,23 @@ def test_a_replayed_batch_is_merged_once(spark, scratch_dir):
 
     first, second = (spark.createDataFrame(rows, "k long, n long") for rows in ([(1, 1), (2, 5)], [(1, 10), (3, 7)]))
     for batch_id, rows in [(0, first), (0, first), (1, second), (1, second), (0, first)]:
-        merge_batch(rows, scratch_dir, batch_id, "k", total)
-    assert sorted(map(tuple, read_merged(spark, scratch_dir, first.schema).collect())) == [(1, 11), (2, 5), (3, 7)]
+        merge_batch(rows, scratch_dir, batch_id, total)
+    assert sorted(map(tuple, read_merged(spark, scratch_dir, first.schema, total).collect())) == [(1, 11), (2, 5), (3, 7)]
+
+
+def test_a_batch_writes_its_own_size_and_parts_are_merged_as_they_gather(spark, scratch_dir):
+    def total(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    history = spark.range(5000).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("n"))
+    merge_batch(history, scratch_dir, 0, total)
+    for batch_id in range(1, 20):
+        before = set(Path(scratch_dir).glob("batches=*"))
+        merge_batch(history.where(F.col("k") % 1000 == batch_id), scratch_dir, batch_id, total)
+        new = sorted(spark.read.parquet(str(part)).count() for part in set(Path(scratch_dir).glob("batches=*")) - before)
+        assert new == ([5, 5000] if batch_id == 7 else [5, 40] if batch_id == 15 else [5])
+    got = dict(map(tuple, read_merged(spark, scratch_dir, history.schema, total).collect()))
+    assert got == {k: 2 if 1 <= k % 1000 < 20 else 1 for k in range(5000)}
 
 
 @pytest.mark.parametrize("job", [jobs.ingest_order_lines, jobs.upsert_line_changes, jobs.report_star_schema])
