@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargolens.llm.text import ASCII_SPACE, ascii_lower, store
+from cargolens.llm.text import ASCII_SPACE, ascii_lower
+from cargolens.sources.tables import store
 
 MIN_CHARS = 40
 MIN_DOCS = 5

@@ -5,14 +5,16 @@ token counts.  Iterative proportional fitting then rakes the cell weights: each
 sweep scales them to meet the targets of one margin after the other, until all
 margins agree.  A weight is the cell's share of the tokens to draw, so it never
 exceeds what the cell holds: a rare source is kept whole and the others make up for
-it, instead of all others being cut down to its size.  A document's inclusion
+it, instead of all others being cut down to its size.  The targets allow for that from
+the start, so that they can be met.  A document's inclusion
 probability is the tokens wanted from its cell over those it holds; documents are
 drawn by a hash of id and text, so a re-run draws the same ones.
 
 Only the cell table is shuffled and swept; it has one row per combination of
 categories, however many documents there are.
 
-Defined results: NULL is a category of its own.  Repeated rows share their draw.
+Defined results: an empty table gives no rows.  Very long texts are searched whole.  The
+original columns come back in one struct, so their names cannot clash.  NULL is a category of its own.  Repeated rows share their draw.
 Texts without tokens count as one token.  When a target cannot be met exactly
 because combinations are missing or rare, the sweeps go on for all other categories
 and end once they hardly move any weight; ``deviation`` tells how far the worst margin
@@ -26,13 +28,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.llm.text import store
+from cargolens.sources.tables import store
+
 
 # How strongly each margin is evened out: target share = observed share to this power, rescaled.
 EVENNESS = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 # Share of all tokens to draw.
 DRAWN = 0.6
 TOLERANCE = 1e-4
+# Share of the total weight that a sweep may still move when targets cannot be met together.
+SETTLED = 1e-3
 SEED = 17
 
 # Topics by the words that give them away, the first match wins.
@@ -56,13 +61,33 @@ def token_estimate(text: Column) -> Column:
     return F.greatest(F.lit(1), F.ceil(F.octet_length(F.coalesce(text, F.lit(""))) / 4)).cast("long")
 
 
-def tempered(cells: DataFrame, evenness: Mapping[str, float] = EVENNESS) -> dict[str, DataFrame]:
-    """Targets per margin (``value``, ``target``), from observed token shares raised to a power."""
+def _within_reach(shares: DataFrame) -> DataFrame:
+    """``value, target`` for the tempered ``share`` of each value, none above ``most``, what it can give.
+
+    What scarce values cannot give is spread over all others in proportion, which may
+    exhaust further ones; each pass over the small table settles at least one of them.
+    """
+    scale, before = 1.0, None
+    while scale != before:
+        scarce = F.col("share") * F.lit(scale) >= F.col("most")
+        given, left = shares.agg(F.sum(F.when(scarce, F.col("most")).otherwise(0)), F.sum(F.when(scarce, 0).otherwise(F.col("share")))).first()
+        before, scale = scale, max(scale, (1 - given) / left) if left else scale
+    return shares.select("value", F.least("most", F.col("share") * F.lit(scale)).alias("target"))
+
+
+def tempered(cells: DataFrame, evenness: Mapping[str, float] = EVENNESS, drawn: float = DRAWN) -> dict[str, DataFrame]:
+    """Targets per margin (``value``, ``target``), from observed token shares raised to a power.
+
+    No target exceeds what its category holds of the ``drawn`` share of all tokens.
+    """
     targets = {}
+    total = cells.agg(F.sum("tokens")).first()[0] or 1
     for margin, power in evenness.items():
-        shares = cells.groupBy(F.col(margin).alias("value")).agg(F.pow(F.sum("tokens").cast("double"), F.lit(power)).alias("t"))
-        total = shares.agg(F.sum("t").alias("all"))
-        targets[margin] = store(shares.join(F.broadcast(total)).select("value", (F.col("t") / F.col("all")).alias("target")), "mix-targets")
+        held = cells.groupBy(F.col(margin).alias("value")).agg((F.sum("tokens") / F.lit(total)).alias("held"))
+        weighted = store(held.select("value", (F.col("held") / drawn).alias("most"), F.pow("held", F.lit(power)).alias("t")), "mix-shares")
+        whole = weighted.agg(F.sum("t")).first()[0] or 1.0
+        shares = weighted.select("value", "most", (F.col("t") / F.lit(whole)).alias("share"))
+        targets[margin] = store(_within_reach(shares), "mix-targets")
     return targets
 
 
@@ -75,7 +100,7 @@ def rake(
     what the cell can give.  A category without a target gets weight zero.
 
     The sweeps end when every margin is within ``tolerance`` of its targets, or when the
-    worst one no longer gains and a sweep moves at most ``tolerance`` of the total weight.
+    worst one no longer gains and a sweep moves at most ``SETTLED`` of the total weight.
     """
     total = cells.agg(F.sum("tokens").alias("all"))
     most = F.coalesce(F.col("tokens") / (F.col("all") * F.lit(drawn)), F.lit(float("inf")))
@@ -101,7 +126,7 @@ def rake(
         worst, moved, weight = cells.agg(F.max("off"), F.sum(F.abs(F.col("weight") - F.col("last"))), F.sum("weight")).first()
         cells = cells.drop("off", "last")
         stuck = before is not None and worst >= 0.99 * before
-        if worst is None or worst <= tolerance or (stuck and moved <= tolerance * weight):
+        if worst is None or worst <= tolerance or (stuck and moved <= SETTLED * weight):
             return cells.withColumn("deviation", F.lit(worst).cast("double"))
         before = worst
 
@@ -120,7 +145,7 @@ def mix(
     )
     margins = list(evenness)
     cells = store(known.groupBy(*margins).agg(F.sum("tokens").alias("tokens")), "mix-cells")
-    raked = rake(cells, tempered(cells, evenness), drawn)
+    raked = rake(cells, tempered(cells, evenness, drawn), drawn)
     chances = store(
         raked.select(
             *[F.col(m).alias(f"cell_{m}") for m in margins], (F.col("weight") / F.col("most")).alias("probability"), "deviation"

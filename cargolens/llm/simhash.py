@@ -18,7 +18,8 @@ apart exactly if some value is at most one bit from one of them and two bits fro
 the other, and all fingerprints around a value that has one within one bit
 belong to the same group.  That work grows with the bucket's size, not its square.
 
-Defined results: NULL and blank texts have fingerprint zero and are linked like
+Defined results: an empty table gives no rows, very long texts are read whole, and only
+``doc_id`` and ``text`` are used, so other columns may have any name.  NULL and blank texts have fingerprint zero and are linked like
 any other.  Repeated rows share a group.  Rows without id take part; a group has
 no ``component_id`` only if none of its rows has an id.
 """
@@ -34,8 +35,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.llm.components import components
-from cargolens.llm.text import store
+from cargolens.operators.components import components
+from cargolens.sources.tables import store
 
 SHINGLE = 3
 MAX_BITS = 3
@@ -160,8 +161,11 @@ def _links_around(fps: DataFrame) -> DataFrame:
 def links(fps: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Links ``a, b`` between the different fingerprints of ``fps`` (``fp``), enough to connect all within three bits.
 
-    Buckets of more than ``crowded`` fingerprints take the way without pairs.
+    Buckets of more than ``crowded`` fingerprints take the way without pairs.  The
+    fingerprints are few and small, but each is spread into many keys, so they are dealt to
+    all tasks first.
     """
+    fps = fps.repartition(int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
     kept = fps.select("fp", F.explode(_keys(F.col("fp"), flip=False)).alias("at")).select("fp", "at.*")
     asked = fps.select("fp", F.explode(_keys(F.col("fp"), flip=True)).alias("at")).select(F.col("fp").alias("b"), "at.*")
     large = store(kept.groupBy("segment", "key").count().where(F.col("count") > crowded), "crowded-buckets")

@@ -1,5 +1,6 @@
 """Raked weights against their targets, and the draw."""
 
+import numpy as np
 import pytest
 from corpus_rows import frame, odd_texts
 from pyspark.sql import functions as F
@@ -41,6 +42,37 @@ def test_an_unreachable_target_does_not_end_the_fitting_of_the_others(spark):
     assert raked.first().deviation > 1
 
 
+def test_large_targets_are_met_despite_many_rare_sources(spark):
+    rng = np.random.default_rng(3)
+    sizes = (1e6 / np.arange(1, 121) ** 1.6).round()
+    cells = spark.createDataFrame(
+        [(f"s{i}", lang, int(n * share * rng.uniform(0.5, 1.5)) + 1) for i, n in enumerate(sizes) for lang, share in (("en", 0.7), ("fr", 0.3))],
+        "source string, lang string, tokens long",
+    )
+    evenness = {"source": 0.7, "lang": 0.8}
+    targets = mixing.tempered(cells, evenness, 0.6)
+    raked = mixing.rake(cells, targets, 0.6).cache()
+    assert raked.agg(F.sum("weight")).first()[0] == pytest.approx(1, rel=0.01)
+    for margin, power in evenness.items():
+        held = {r[0]: r[1] for r in cells.groupBy(margin).agg(F.sum("tokens")).collect()}
+        whole = sum(held.values())
+        most = {v: n / whole / 0.6 for v, n in held.items()}
+        tempered = {v: (n / whole) ** power for v, n in held.items()}
+        wanted = plain_targets(tempered, most)
+        assert {r.value: r.target for r in targets[margin].collect()} == pytest.approx(wanted)
+        got = {r[0]: r[1] for r in raked.groupBy(margin).agg(F.sum("weight")).collect()}
+        assert all(got[v] == pytest.approx(t, rel=0.02) for v, t in wanted.items() if t > 0.01)
+
+
+def plain_targets(shares, most):
+    """Scaled shares of sum 1 within their bounds, found by halving the interval of the scale."""
+    low, high = 0.0, 1e6
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if sum(min(most[v], middle * s) for v, s in shares.items()) < 1 else (low, middle)
+    return {v: min(most[v], low * s) for v, s in shares.items()}
+
+
 def test_sampled_tokens_follow_the_targets(spark):
     rows = [(i, f"text number {i} of this corpus" * 3) for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
