@@ -12,6 +12,7 @@ from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargolens.plans import (
     approx,
@@ -22,14 +23,18 @@ from cargolens.plans import (
     delivery,
     learning,
     markets,
+    network,
     preview,
     profit,
     quality,
+    reach,
     refresh,
     repeat,
+    sequences,
     shifts,
     shipments,
     star,
+    timeline,
     transit,
 )
 from cargolens.sources.readers import (
@@ -40,7 +45,7 @@ from cargolens.sources.readers import (
     read_shipment_events,
 )
 from cargolens.sources.schema import ORDER_LINE_SCHEMA
-from cargolens.sources.tables import new_run_dir, publish, read_current
+from cargolens.sources.tables import exists, new_run_dir, publish, read_current
 
 
 def _written(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
@@ -450,3 +455,40 @@ def late_rate_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return markets.sales_cube(read_order_lines(spark, source_dir))
+
+
+def late_rate_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shifts.late_rate_drivers(read_order_lines(spark, source_dir))
+
+
+# Customers over time
+
+def purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequences.purchase_sequences(read_order_lines(spark, source_dir))
+
+
+def rolling_distinct_customers(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the daily customer sketches in ``out_dir`` and answer the usual spans from them.
+
+    A run with the ``out_dir`` of an earlier one reads only lines from its last day on.  Pass late
+    lines of earlier days to :func:`reach.add_lines`.
+    """
+    table = f"{out_dir or new_run_dir(spark, 'rolling_distinct_customers')}/daily_customers"
+    lines = read_order_lines(spark, source_dir)
+    if out_dir and exists(spark, table):
+        last = reach.read_sketches(spark, table).agg(F.max("order_day")).first()[0]
+        lines = lines if last is None else lines.where(F.col("order_date") >= F.lit(last).cast("timestamp_ntz"))
+    reach.add_lines(lines, table)
+    return reach.distinct_customers(reach.read_sketches(spark, table))
+
+
+# Facilities and whole orders
+
+def facility_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.facility_importance(read_shipment_events(spark, source_dir))
+
+
+def order_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeline.order_timeline(
+        read_order_lines(spark, source_dir), read_shipment_events(spark, source_dir), read_line_changes(spark, source_dir)
+    )

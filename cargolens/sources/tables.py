@@ -80,10 +80,15 @@ def subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return [name for name in names if name.startswith(prefix)]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    jpath, fs = _hadoop_fs(spark, path)
+    return fs.exists(jpath)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether Spark has finished writing the folder."""
-    marker, fs = _hadoop_fs(spark, f"{path}/_SUCCESS")
-    return fs.exists(marker)
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def complete_folders(spark: SparkSession, table_dir: str, prefix: str) -> Iterator[str]:

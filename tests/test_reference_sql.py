@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from cargolens import jobs
-from cargolens.plans import assortment, cohorts, curation, customers, delivery, markets, profit, quality, shipments, star, transit
+from cargolens.plans import assortment, cohorts, curation, customers, delivery, markets, profit, quality, shifts, shipments, star, timeline, transit
 
 from helpers import assert_same
 
@@ -66,6 +66,8 @@ CASES = [
     (jobs.delivery_time_survival, transit.DELIVERY_TIME_SURVIVAL_SQL),
     (jobs.peak_orders_in_transit, transit.PEAK_ORDERS_IN_TRANSIT_SQL),
     (jobs.sales_cube, markets.SALES_CUBE_SQL),
+    (jobs.late_rate_drivers, shifts.LATE_RATE_DRIVERS_SQL),
+    (jobs.order_timeline, timeline.ORDER_TIMELINE_SQL),
 ]
 
 ORDERS = {
