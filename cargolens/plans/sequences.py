@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.dates import hour_bucket
-from cargolens.sources.tables import shared_dir
+from cargolens.sources.tables import store
 
 
 def _next_times(asked: DataFrame, bought: DataFrame) -> DataFrame:
@@ -37,6 +37,12 @@ def _next_times(asked: DataFrame, bought: DataFrame) -> DataFrame:
     return found.select("customer_id", "category", "at", F.coalesce("soon", "later").alias("then")).where("then is not null")
 
 
+def _frequent(followers: DataFrame, least: int) -> DataFrame:
+    """The sequences with at least so many followers, and their number."""
+    counts = followers.groupBy("categories").agg(F.count("*").alias("customers"))
+    return store(counts.where(F.col("customers") >= least), "frequent-sequences")
+
+
 def purchase_sequences(lines: DataFrame, min_share: float = 0.05, min_customers: int = 10) -> DataFrame:
     """Sequences of two or more categories, the customers who follow each, and their share of all customers.
 
@@ -45,28 +51,27 @@ def purchase_sequences(lines: DataFrame, min_share: float = 0.05, min_customers:
     customers and ``min_customers`` of them follow.  A longer sequence is tried only if both
     its beginning and its end are frequent, since leaving out a category never loses a customer.
     """
-    spark = lines.sparkSession
-    shared_dir(spark)
     known = lines.select("customer_id", F.col("category_name").alias("category"), "order_date").dropna().distinct()
-    bought = known.withColumn("hour", hour_bucket("order_date")).checkpoint()
+    bought = store(known.withColumn("hour", hour_bucket("order_date")), "purchases")
     everyone = bought.agg(F.count_distinct("customer_id")).first()[0]
     least = max(min_customers, math.ceil(Fraction(str(min_share)) * everyone))
 
-    followers = bought.groupBy("customer_id", F.array("category").alias("categories")).agg(F.min("order_date").alias("at"))
+    ever = store(bought.groupBy("customer_id", "category").agg(F.min("order_date").alias("at"), F.max("order_date").alias("last")), "categories-bought")
+    followers = ever.select("customer_id", F.array("category").alias("categories"), "at")
+    frequent = _frequent(followers, least)
     levels = []
-    while True:
-        counts = followers.groupBy("categories").agg(F.count("*").alias("customers"))
-        frequent = counts.where(F.col("customers") >= least).checkpoint()
-        levels.append(frequent)
-        if frequent.isEmpty():
-            break
+    while not frequent.isEmpty():
         length = F.size("categories")
         endings = frequent.select(F.slice("categories", F.lit(1), length - 1).alias("shared"), F.element_at("categories", -1).alias("category"))
         longer = frequent.select("categories", F.slice("categories", F.lit(2), length - 1).alias("shared")).join(endings, "shared")
-        wanted = followers.join(longer.drop("shared"), "categories")
-        reached = wanted.join(_next_times(wanted.select("customer_id", "category", "at"), bought), ["customer_id", "category", "at"])
-        followers = reached.select(
-            "customer_id", F.concat("categories", F.array("category")).alias("categories"), F.col("then").alias("at")
-        ).checkpoint()
-    found = reduce(DataFrame.unionByName, levels[1:] or levels)
+        # Whoever buys the category once more after completing the sequence follows the longer one.
+        follow = followers.join(longer, "categories").join(ever.select("customer_id", "category", "last"), ["customer_id", "category"])
+        grown = F.concat("categories", F.array("category")).alias("categories")
+        reached = store(follow.where("last > at").select("customer_id", "category", "at", grown), "sequence-followers")
+        frequent = _frequent(reached, least)
+        levels.append(frequent)
+        on = ["customer_id", "category", "at"]
+        going_on = reached.join(frequent.select("categories"), "categories")
+        followers = store(going_on.join(_next_times(going_on.select(*on), bought), on).select("customer_id", "categories", F.col("then").alias("at")), "sequence-times")
+    found = reduce(DataFrame.unionByName, levels or [frequent])
     return found.select("categories", "customers", (F.col("customers") / F.lit(float(everyone or 1))).alias("customer_share"))
