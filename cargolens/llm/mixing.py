@@ -24,6 +24,8 @@ is from its target.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,20 +42,27 @@ TOLERANCE = 1e-4
 SETTLED = 1e-3
 SEED = 17
 
-# Topics by the words that give them away, the first match wins.
-TOPICS = {
-    "licence": r"(?i)licen[cs]e|copyright|warrant",
-    "contact": r"[\w.]+@\w|https?://",
-    "figures": r"\d{4}",
-}
+# Words that give the topic "licence" away, in whatever case.
+LICENCE_WORDS = ("license", "licence", "copyright", "warrant")
+
+
+def _holds_any(text: Column, words: tuple[str, ...]) -> Column:
+    return reduce(or_, [F.contains(text, F.lit(word)) for word in words])
 
 
 def topic(text: Column) -> Column:
-    """The first of ``TOPICS`` whose words occur in the text, else ``prose``."""
-    found = F.lit("prose")
-    for name, pattern in reversed(TOPICS.items()):
-        found = F.when(F.coalesce(text, F.lit("")).rlike(pattern), name).otherwise(found)
-    return found
+    """``licence``, ``contact`` (mail or web addresses), ``figures`` (numbers of four digits), or else ``prose``.
+
+    Plain word searches come first; they cost far less than patterns over whole texts.
+    """
+    whole = F.coalesce(text, F.lit(""))
+    mail = F.contains(whole, F.lit("@")) & whole.rlike(r"[\w.]@\w")
+    return (
+        F.when(_holds_any(F.lower(whole), LICENCE_WORDS), "licence")
+        .when(_holds_any(whole, ("http://", "https://")) | mail, "contact")
+        .when(whole.rlike("[0-9]{4}"), "figures")
+        .otherwise("prose")
+    )
 
 
 def token_estimate(text: Column) -> Column:

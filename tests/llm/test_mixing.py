@@ -73,6 +73,14 @@ def plain_targets(shares, most):
     return {v: min(most[v], low * s) for v, s in shares.items()}
 
 
+def test_topics(spark):
+    # Made-up texts.
+    texts = {"An open LICENCE, 1999": "licence", "write to a.b@x.invalid": "contact", "see https://x.invalid in 2001": "contact"}
+    texts |= {"@ home": "prose", "in 12345 steps": "figures", "in 123 steps": "prose", "": "prose", None: "prose"}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.topic for r in docs.select("text", mixing.topic(F.col("text")).alias("topic")).collect()} == texts
+
+
 def test_sampled_tokens_follow_the_targets(spark):
     rows = [(i, f"text number {i} of this corpus" * 3) for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
