@@ -13,7 +13,7 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cargolens.plans import cohorts, delivery, profit, repeat
+from cargolens.plans import cohorts, delivery, profit, repeat, shifts
 from cargolens.sources.schema import ORDER_LINE_FIELDS, ORDER_LINE_SCHEMA
 
 # Invented lines: order_item_id, order_id, customer_id, segment, order time, region, country, category,
@@ -243,3 +243,58 @@ def test_monthly_repeat_rate_by_segment(lines):
         ("Corporate", "2016-04", "1", "1", "0", "100.0"),
         ("Home Office", "2015-12", "1", "0", "1", "0.0"),
     ]
+
+
+def _in_order(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def test_delivery_status_by_region_counts_unknown_status(lines):
+    assert set(_in_order(delivery.delivery_status_by_region(lines))) == {
+        ("East", None, 1), ("East", "Early", 2), ("East", "Late", 3),
+        ("West", "Early", 2), ("West", "Late", 2), ("West", "Canceled", 1), ("West", "On time", 3),
+    }
+
+
+def test_late_lines_by_calendar_month_and_by_month(lines):
+    assert _in_order(delivery.late_by_calendar_month(lines)) == [(1, 6, 3), (2, 1, 0), (3, 1, 0), (4, 3, 2), (12, 3, 0)]
+    assert _in_order(delivery.monthly_late_trend(lines)) == [
+        ("2015-12", 3, 0, 0.0), ("2016-01", 6, 3, 0.5), ("2016-02", 1, 0, 0.0), ("2016-03", 1, 0, 0.0), ("2016-04", 3, 2, 0.67),
+    ]
+
+
+def test_shipping_efficiency_by_segment(lines):
+    assert _in_order(delivery.shipping_efficiency_by_segment(lines)) == [
+        ("Consumer", "Standard Class", 3, 3, 17.0),
+        ("Corporate", "Standard Class", 2, 2, 5.0),
+        ("Home Office", "Second Class", 2, 2, 2.01),
+        ("Corporate", "First Class", 3, 2, -15.0),
+        ("Consumer", "First Class", 3, 1, -17.0),
+        ("Consumer", "Same Day", 1, None, None),
+    ]
+
+
+def test_late_share_by_region_and_segment_and_overall(lines):
+    assert _in_order(delivery.late_rate_by_region_segment(lines)) == [
+        ("East", "Corporate", 5, 3, 60.0), ("East", "Consumer", 1, 0, 0.0),
+        ("West", "Consumer", 6, 2, 33.33), ("West", "Home Office", 2, 0, 0.0),
+    ]
+    assert delivery.overall_late_rate(lines).first()[0] == pytest.approx(500 / 14)
+
+
+def test_segment_profit_risk(lines):
+    assert _in_order(profit.segment_profit_risk(lines)) == [
+        ("Home Office", 1, 2, 2.01, 0.0), ("Consumer", 2, 7, 0.0, 28.57), ("Corporate", 1, 5, -10.0, 60.0),
+    ]
+
+
+def test_product_lifecycle(lines):
+    assert [(r.product_name, r.category_name, r.lifecycle_days) for r in profit.product_lifecycle(lines).collect()] == [
+        ("anvil", "Tools", 141), ("yoyo", "Toys", 0), ("kite", "Toys", 141),
+    ]
+
+
+def test_effects_add_up_to_the_change_of_the_late_share(lines):
+    got = shifts.late_rate_drivers(lines).collect()
+    assert {r.year for r in got} == {2016}
+    assert sum(r.mix_effect + r.rate_effect for r in got) == pytest.approx(5 / 11 - 0 / 3)
