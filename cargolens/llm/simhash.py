@@ -173,7 +173,8 @@ def links(fps: DataFrame, crowded: int = CROWDED) -> DataFrame:
     if crowds:
         members = asked.join(large, ["segment", "key"], "left_semi").select(F.col("b").alias("fp")).distinct()
         kept = kept.join(large, ["segment", "key"], "left_anti")
-    a = kept.withColumnRenamed("fp", "a")
+    # Spark's size estimate does not count the rows that spreading adds, so it would broadcast this side.
+    a = kept.withColumnRenamed("fp", "a").hint("merge")
     near = [a["segment"] == asked["segment"], a["key"] == asked["key"], a["a"] < asked["b"]]
     found = a.join(asked, [*near, _within_budgets(a["a"], asked["b"], a["segment"])]).select("a", "b")
     return found.unionByName(_links_around(members)) if crowds else found

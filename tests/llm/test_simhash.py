@@ -9,6 +9,7 @@ from corpus_rows import frame, odd_texts
 
 from cargolens.llm import simhash
 from cargolens.operators.components import components
+from cargolens.sources.tables import store
 
 
 def plain_fingerprint(text, size=3):
@@ -105,3 +106,10 @@ def test_components_of_a_long_chain(spark):
     chain = spark.range(300).selectExpr("id as a", "id + 1 as b").unionByName(spark.sql("select 900L a, 900L b"))
     found = {r.node: r.root for r in components(chain).collect()}
     assert found == {i: 0 for i in range(1, 301)}
+
+
+def test_spread_fingerprints_are_not_broadcast(spark, capsys):
+    fps = store(spark.createDataFrame([(v,) for v in clustered(50, seed=5)], "fp long"), "few-fingerprints")
+    simhash.links(fps).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
