@@ -49,9 +49,12 @@ def curate_order_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows, values unchanged.  ``quarantine`` holds each distinct bad row once
     with its ``reject_reason``.  Rows sharing an ``order_item_id`` are
     identical copies, so removing repeated whole rows keeps one per line.
+    Lines are dealt by ``order_item_id``, which also serves joins by line: the wide rows
+    are shuffled once.
     """
     checked = raw.select(*ORDER_LINE_COLUMNS).withColumn("reject_reason", reject_reason())
-    curated = checked.where(F.col("reject_reason").isNull()).drop("reject_reason").distinct()
+    good = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    curated = good.repartition("order_item_id").distinct()
     quarantine = checked.where(F.col("reject_reason").isNotNull()).distinct()
     return curated, quarantine
 
@@ -80,8 +83,11 @@ def latest_changes(parts: DataFrame) -> DataFrame:
 
 
 def apply_latest(curated: DataFrame, latest: DataFrame) -> DataFrame:
-    """``curated`` with each line's latest changes applied, without the deleted lines."""
-    joined = curated.join(latest, "order_item_id", "left")
+    """``curated`` with each line's latest changes applied, without the deleted lines.
+
+    The changes are hashed, one small row a line, so the wide lines need no sort.
+    """
+    joined = curated.join(latest.hint("shuffle_hash"), "order_item_id", "left")
     return joined.where(~F.coalesce(F.col("_deleted"), F.lit(False))).select(
         *[
             F.coalesce(F.col(f"_new_{c}").getField(c), F.col(c)).alias(c) if c in CHANGEABLE_COLUMNS else F.col(c)
