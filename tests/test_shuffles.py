@@ -6,7 +6,7 @@ import pytest
 
 from cargolens.plans import curation
 from cargolens.sources.schema import LINE_CHANGE_SCHEMA, ORDER_LINE_SCHEMA
-from cargolens.sources.tables import store
+from cargolens.sources.tables import publish_by_key, store
 
 
 @pytest.fixture()
@@ -34,3 +34,12 @@ def test_lines_as_of_shuffle_lines_once(unbroadcast, capsys):
     curated, _ = curation.curate_order_lines(lines)
     found = shuffles(curation.lines_as_of(curated, changes, dt.datetime(2017, 1, 1)), capsys)
     assert len(found) == 2, found  # the lines and the changes
+
+
+def test_merge_does_not_shuffle_stored_lines(unbroadcast, capsys, scratch_dir):
+    lines, changes = tables(unbroadcast)
+    curated = publish_by_key(lines, f"{scratch_dir}/lines", "order_item_id")
+    merged, unmatched = curation.merge_line_changes(curated, changes)
+    found = shuffles(merged, capsys)
+    assert len(found) == 1, found  # the changes
+    assert unmatched.count() == 0
