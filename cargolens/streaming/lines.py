@@ -28,7 +28,7 @@ from cargolens.plans.curation import (
 from cargolens.sources.merged import merge_batch, read_merged
 from cargolens.sources.readers import LINE_CHANGES, ORDER_LINES, read_order_lines, stream_table, table_path
 from cargolens.sources.schema import LINE_CHANGE_SCHEMA, ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA
-from cargolens.sources.tables import new_run_dir, publish, read_current
+from cargolens.sources.tables import new_run_dir, publish, publish_by_key, read_current
 
 
 def _trigger(writer, available_now: bool):
@@ -181,8 +181,7 @@ def incremental_line_load_job(spark: SparkSession, source_dir: str, out_dir: str
 def stream_line_changes_apply_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or new_run_dir(spark, "stream_line_changes_apply")
     curated, _ = curate_order_lines(read_order_lines(spark, source_dir))
-    publish(curated, f"{out}/curated_order_lines")
-    curated = read_current(spark, f"{out}/curated_order_lines", ORDER_LINE_SCHEMA)
+    curated = publish_by_key(curated, f"{out}/curated_order_lines", "order_item_id")
     stream_line_changes_apply(spark, curated, table_path(source_dir, LINE_CHANGES), out, f"{out}/checkpoints")
     publish(changed_lines(curated, out), f"{out}/merged_order_lines")
     return read_current(spark, f"{out}/merged_order_lines", ORDER_LINE_SCHEMA)
