@@ -64,10 +64,13 @@ def purchase_sequences(lines: DataFrame, min_share: float = 0.05, min_customers:
         length = F.size("categories")
         endings = frequent.select(F.slice("categories", F.lit(1), length - 1).alias("shared"), F.element_at("categories", -1).alias("category"))
         longer = frequent.select("categories", F.slice("categories", F.lit(2), length - 1).alias("shared")).join(endings, "shared")
+        longer = store(longer.select("categories", "category"), "longer-sequences")
         # Whoever buys the category once more after completing the sequence follows the longer one.
-        follow = followers.join(longer, "categories").join(ever.select("customer_id", "category", "last"), ["customer_id", "category"])
+        # Customers meet only categories that they bought, not every way to go on.
+        follow = followers.join(ever.select("customer_id", "category", "last"), "customer_id").where("last > at")
+        follow = follow.join(longer, ["categories", "category"])
         grown = F.concat("categories", F.array("category")).alias("categories")
-        reached = store(follow.where("last > at").select("customer_id", "category", "at", grown), "sequence-followers")
+        reached = store(follow.select("customer_id", "category", "at", grown), "sequence-followers")
         frequent = _frequent(reached, least)
         levels.append(frequent)
         on = ["customer_id", "category", "at"]
