@@ -183,16 +183,17 @@ def links(fps: DataFrame, crowded: int = CROWDED) -> DataFrame:
 def groups(docs: DataFrame, shingle: int = SHINGLE, crowded: int = CROWDED) -> DataFrame:
     """``doc_id, body, fp, root, component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    ``root`` names the group; ``component_id`` is its smallest ``doc_id``.
+    ``root`` names the group; ``component_id`` is its smallest ``doc_id``.  All joined tables
+    grow with the corpus, so they are merged rather than gathered and broadcast.
     """
     rows = store(fingerprints(docs, shingle), "fingerprints")
     fps = store(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    joined = components(links(fps.select("fp"), crowded)).withColumnRenamed("node", "fp")
+    joined = components(links(fps.select("fp"), crowded)).withColumnRenamed("node", "fp").hint("merge")
     rooted = fps.join(joined, "fp", "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
     rooted = store(rooted, "rooted-fingerprints")
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id")).hint("merge")
     labels = store(rooted.join(smallest, "root").select("fp", "root", "component_id"), "labels")
-    return rows.join(labels, "fp").select("doc_id", "body", "fp", "root", "component_id")
+    return rows.join(labels.hint("merge"), "fp").select("doc_id", "body", "fp", "root", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:

@@ -113,3 +113,14 @@ def test_spread_fingerprints_are_not_broadcast(spark, capsys):
     simhash.links(fps).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_tables_that_grow_with_the_corpus_are_not_broadcast(spark, capsys, monkeypatch):
+    def explained(df, job):
+        df.explain()
+        return store(df, job)
+
+    monkeypatch.setattr(simhash, "store", explained)
+    simhash.groups(frame(spark, odd_texts())).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") >= 3 and "BroadcastHashJoin" not in plan
