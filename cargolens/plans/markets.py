sales_cube: add up first occurrences instead of comparing ids on every level

Symptom: sales_cube held and shuffled every order and customer id once per subtotal level, and its tasks spilled to disk.
Evidence: Over 7.9 million lines with a heap of 3 GB for six cores, 1,642 MB were spilled, most of it (1,432 MB) while ids were compared per level; the largest task held 940 MB.
Fix: Each order and customer is marked where it first occurs in a group, so counts of different ones add up and the levels are formed from one row per market, department and month.
Effect: at 1 GB of input CPU 902 -> 296 s, shuffle 1.79 -> 1.55 GB, spill 0.62 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 54 -> 9 s, peak JVM execution memory of a task 1020 -> 436 MB; at 6 GB of input CPU 4730 -> 1231 s, shuffle 11.39 -> 9.42 GB, spill 4.38 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 95 -> 10 s, peak JVM execution memory of a task 2039 -> 772 MB; with hot keys, at 1 GB of input CPU 874 -> 298 s, shuffle 1.74 -> 1.47 GB, spill 0.59 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 49 -> 10 s, peak JVM execution memory of a task 1053 -> 403 MB.

@@ -7,7 +7,7 @@ catalogue after aggregating, so the join sees one row per product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.dates import month_start
@@ -258,27 +258,63 @@ def shipping_delay_histogram(lines: DataFrame, deduplicate: bool = True) -> Data
     return per.withColumn("share", F.col("lines").cast("double") / mode_lines.cast("double"))
 
 
+def _mark_first_in_groups(rows: DataFrame, value: list[str], keys: list[str]) -> DataFrame:
+    """Adds, for each choice of keys to total over, whether a row is the first of its value in its group.
+
+    The columns are named ``first_<grouping id>``.  A value's rows must differ in the ``keys``.  A row is
+    the first if its group is not among those of the value's earlier rows, which are as many as the
+    cube has groups at most.  The rows are sorted before the groups are formed, so the sort holds no copies of the keys.
+    """
+    earlier = Window.partitionBy(*value).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    marks = {"first_0": F.lit(True)}
+    for grouping_id in range(1, 2 ** len(keys)):
+        kept = [key for key, totalled in zip(keys, f"{grouping_id:0{len(keys)}b}") if totalled == "0"]
+        group = F.struct(F.lit(True), *kept)
+        marks[f"first_{grouping_id}"] = ~F.array_contains(F.collect_set(group).over(earlier), group)
+    return rows.repartition(*value).sortWithinPartitions(*value, *keys).withColumns(marks)
+
+
 def sales_cube(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Sales, profit, orders, customers and late share by market, department and month, with every subtotal.
 
     A key totalled over is NULL and flagged; a key that is NULL in the data keeps flag 0.
-    Lines are first summed up per order, so the eight levels are formed from far fewer rows.
+    An order or customer counts once in each group, at the first market, department and month
+    it has there.  So different ones can be added up like sales, and the eight levels are
+    formed from one row per market, department and month, however many lines there are.
     """
     keys = ["market", "department_name", "order_month"]
-    columns = ["market", "department_name", "order_date", "order_id", "customer_id", "sales", "order_profit_per_order", "late_delivery_risk"]
-    d = prepare(lines, columns, deduplicate).withColumn("order_month", month_start("order_date"))
-    per_order = d.groupBy(*keys, "order_id", "customer_id").agg(
-        F.count("*").alias("lines"), F.sum("sales").alias("sales"), F.sum("order_profit_per_order").alias("profit"), late_count("late")
+    measures = ["sales", "order_profit_per_order", "late_delivery_risk"]
+    d = prepare(lines, ["market", "department_name", "order_date", "order_id", "customer_id", *measures], deduplicate)
+    d = d.withColumn("order_month", month_start("order_date"))
+    # Each line comes once with its order, which carries the sums, and once with its customer, if known.
+    is_order, known = F.col("is_order"), F.col("id").isNotNull()
+    named = d.unpivot([*keys, *measures], ["order_id", "customer_id"], "kind", "id").withColumn("is_order", F.col("kind") == "order_id")
+    per_id = named.where(is_order | known).groupBy(*keys, "is_order", "id").agg(
+        F.count_if(is_order).alias("lines"),
+        F.sum(F.when(is_order, F.col("sales"))).alias("sales"),
+        F.sum(F.when(is_order, F.col("order_profit_per_order"))).alias("profit"),
+        F.count_if(is_order & is_late()).alias("late"),
+    )
+    levels = range(2 ** len(keys))
+    cells = _mark_first_in_groups(per_id, ["is_order", "id"], keys).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("lines", "sales", "profit", "late")],
+        *[F.count_if(is_order & known & F.col(f"first_{level}")).alias(f"orders_{level}") for level in levels],
+        *[F.count_if(~is_order & F.col(f"first_{level}")).alias(f"customers_{level}") for level in levels],
     )
+
+    def different(what: str) -> Column:
+        of_level = F.get(F.array(*[F.sum(f"{what}_{level}") for level in levels]), F.grouping_id(*keys).cast("int"))
+        return F.coalesce(of_level, F.lit(0))
+
     return (
-        per_order.cube(*keys)
+        cells.cube(*keys)
         .agg(
             F.grouping("market").cast("int").alias("all_markets"),
             F.grouping("department_name").cast("int").alias("all_departments"),
             F.grouping("order_month").cast("int").alias("all_months"),
             F.sum("lines").alias("lines"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
+            different("orders").alias("orders"),
+            different("customers").alias("customers"),
             money_double(F.sum("sales")).alias("sales"),
             money_double(F.sum("profit")).alias("profit"),
             (F.sum("late") / F.sum("lines")).alias("late_rate"),
